@@ -167,3 +167,21 @@ replies AS (SELECT t.OriginalID, v.embedding FROM top t LEFT JOIN app_vectors v
 
 EMBED_TOP_APPS_SQL = _EMBED_BASE + "\nSELECT * FROM replies"
 VALID_EMBEDDINGS_SQL = _EMBED_BASE + "\nSELECT * FROM replies WHERE len(embedding) > 0"
+
+
+def embedding_driver_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predict each embedded app's rule driver from its vector; 20% held out."""
+    from appmotif.operators.classifier import driver_classifier
+    inp = Inputs(spark, tables_dir)
+    labelled = (inp.vectors.where(F.size("embedding") == E.EMBEDDING_DIM)
+                .join(inp.classified_apps.select("OriginalID", "motivational_driver"), "OriginalID"))
+    checkpoint_dir(spark)
+    return driver_classifier(labelled.checkpoint())
+
+
+def approx_knn_graph(spark: SparkSession, tables_dir: str, k: int = KNN_K) -> DataFrame:
+    """Approximate nearest-neighbour graph of the reduced vectors (cluster probing)."""
+    pca = pca_reduce(spark, tables_dir).checkpoint()
+    nn = N.approx_knn(pca, "OriginalID", "pca", k)
+    return nn.select(F.col("_id").alias("OriginalID"), F.col("_nid").alias("neighbor_id"),
+                     F.col("_rank").cast("int").alias("rank"), F.col("_score").alias("distance"))
