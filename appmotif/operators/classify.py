@@ -73,13 +73,10 @@ def keyword_hit_count(title_match: Column, taxonomy: tx.Taxonomy) -> Column:
 
 
 def _genre_table(taxonomy: tx.Taxonomy) -> DataFrame:
-    # One row per genre even if the table repeats one (the smallest label wins).
-    g = (taxonomy.genres.groupBy("genre")
-         .agg(F.min(F.struct("psychographic_class", "motivational_driver")).alias("_l"))
-         .select(F.col("genre").alias("_genre"),
-                 F.col("_l.psychographic_class").alias("_genre_class"),
-                 F.col("_l.motivational_driver").alias("_genre_driver")))
-    return taxonomy.small(g, "genre_taxonomy")
+    g = taxonomy.genres.select(F.col("genre").alias("_genre"),
+                               F.col("psychographic_class").alias("_genre_class"),
+                               F.col("motivational_driver").alias("_genre_driver"))
+    return taxonomy.small(g, "genre_taxonomy", key="_genre")
 
 
 def genre_lookup(df: DataFrame, taxonomy: tx.Taxonomy, genre_col: str = "genre") -> DataFrame:
@@ -121,11 +118,10 @@ def classify(df: DataFrame, taxonomy: tx.Taxonomy) -> DataFrame:
 
 def driver_attributes(df: DataFrame, taxonomy: tx.Taxonomy) -> DataFrame:
     """Adds the driver's motivation, payoff and success metric ('-' if none)."""
-    p = (taxonomy.driver_profiles.groupBy("motivational_driver")
-         .agg(F.min(F.struct(*ATTRIBUTE_COLUMNS)).alias("_p"))
-         .select(F.col("motivational_driver").alias("_driver"),
-                 *[F.col(f"_p.{c}").alias(f"_{c}") for c in ATTRIBUTE_COLUMNS]))
-    p = taxonomy.small(p, "driver_profiles")
+    p = taxonomy.driver_profiles.select(
+        F.col("motivational_driver").alias("_driver"),
+        *[F.col(c).alias(f"_{c}") for c in ATTRIBUTE_COLUMNS])
+    p = taxonomy.small(p, "driver_profiles", key="_driver")
     joined = df.join(p, F.col("motivational_driver") == F.col("_driver"), "left")
     for c in ATTRIBUTE_COLUMNS:
         joined = joined.withColumn(c, F.coalesce(F.col(f"_{c}"), F.lit(tx.MISSING_ATTRIBUTE)))

@@ -89,9 +89,18 @@ class Taxonomy:
             self._rules = rules
         return self._rules
 
-    def small(self, df: DataFrame, name: str) -> DataFrame:
-        """``df`` marked for broadcast after checking it is configuration-sized."""
-        n = df.limit(MAX_CONFIG_ROWS + 1).count()
-        if n > MAX_CONFIG_ROWS:
+    def small(self, df: DataFrame, name: str, key: str | None = None) -> DataFrame:
+        """``df`` marked for broadcast after checking it is configuration-sized.
+
+        With ``key``, the table must also hold each key once, so a lookup
+        join can never multiply catalog rows.
+        """
+        stats = df.limit(MAX_CONFIG_ROWS + 1).agg(
+            F.count(F.lit(1)).alias("n"),
+            (F.count_distinct(key) + F.max(F.col(key).isNull().cast("int"))).alias("k")
+            if key else F.lit(None).alias("k")).first()
+        if stats["n"] > MAX_CONFIG_ROWS:
             raise TaxonomyTooLargeError(f"{name} has more than {MAX_CONFIG_ROWS} rows")
+        if key and stats["n"] and stats["k"] != stats["n"]:
+            raise InvalidTaxonomyError(f"{name} holds a {key} value more than once")
         return F.broadcast(df)
