@@ -87,7 +87,9 @@ def daily_time_share(events: DataFrame, classified: DataFrame) -> DataFrame:
                        F.explode(F.array(*[F.lit(d) for d in drivers])).alias("motivational_driver"))
     joined = (grid.join(sums, ["usage_date", "motivational_driver"], "left")
               .join(F.broadcast(driver_catalog_share(classified)), "motivational_driver", "left"))
-    share = F.coalesce(F.col("active_seconds").cast("double") / F.col("_day_total"), F.lit(0.0))
+    # A day whose counted time is all zero gives every driver share 0.
+    share = F.coalesce(F.try_divide(F.col("active_seconds").cast("double"), F.col("_day_total")),
+                       F.lit(0.0))
     return joined.select("usage_date", "motivational_driver", share.alias("time_share"),
                          F.coalesce(F.col("catalog_share"), F.lit(0.0)).alias("catalog_share"))
 
@@ -108,7 +110,7 @@ def attention_gap_total(events: DataFrame, classified: DataFrame) -> DataFrame:
                        F.coalesce(F.col("active_seconds"), F.lit(0)).cast(SECONDS)))
     total = F.sum("active_seconds").over(Window.partitionBy()).cast("double")
     return out.select("motivational_driver", "active_seconds",
-                      (F.col("active_seconds").cast("double") / total).alias("time_share"),
+                      F.try_divide(F.col("active_seconds").cast("double"), total).alias("time_share"),
                       "catalog_share").withColumn("gap", F.col("time_share") - F.col("catalog_share"))
 
 
