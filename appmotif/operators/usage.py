@@ -4,8 +4,8 @@ Telemetry is by far the largest input and it is skewed: one messaging app
 holds about a tenth of all events and a dozen popular apps about 28%.  The
 operators therefore follow one pattern:
 
-1. replayed events are removed with a hash aggregation on ``event_id``
-   (uniform key, partial aggregation);
+1. replayed events (whole-row copies) are removed with a hash aggregation
+   over the event columns (partial aggregation; event ids spread evenly);
 2. events are pre-aggregated per (day, app), (app, user) or similar keys
    *before* meeting the app dimension, so the join sees one row per key
    instead of one per event and a hot app cannot overload one join task;
@@ -26,8 +26,15 @@ SECONDS = "decimal(22,2)"
 
 
 def distinct_events(usage: DataFrame) -> DataFrame:
-    """One row per event_id (a replay repeats its whole row, so any copy serves)."""
-    return usage.dropDuplicates(["event_id"])
+    """One row per event_id.
+
+    A replay repeats its whole row, so removing identical rows removes the
+    replays.  ``distinct`` groups on the columns themselves, which Spark
+    runs as a hash aggregation with map-side combining (a by-key
+    ``dropDuplicates`` keeps the other columns in a buffer and falls back
+    to a sort-based aggregation).
+    """
+    return usage.distinct()
 
 
 def with_usage_date(events: DataFrame) -> DataFrame:

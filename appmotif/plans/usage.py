@@ -7,11 +7,29 @@ from pyspark.sql import DataFrame, SparkSession
 from appmotif.operators import usage as U
 from appmotif.plans import reference_sql as R
 from appmotif.plans.inputs import Inputs
+from appmotif.session import checkpoint_dir
+
+
+class _Dimension:
+    """The app dimension of one usage job, classified once and materialised.
+
+    Usage jobs use the classified catalog several times (join dimension,
+    driver list, catalog shares); writing its two needed columns once to
+    the checkpoint folder means the catalog is deduplicated and classified
+    in a single pass per job.
+    """
+
+    def __init__(self, inp: Inputs):
+        checkpoint_dir(inp.spark)
+        self.classified_apps = inp.classified_apps.select(
+            "OriginalID", "motivational_driver").checkpoint()
+        self.usage = inp.usage
+        self.apps = inp.apps
 
 
 def _counted(spark: SparkSession, tables_dir: str):
-    inp = Inputs(spark, tables_dir)
-    return inp, U.distinct_events(inp.usage)
+    dim = _Dimension(Inputs(spark, tables_dir))
+    return dim, U.distinct_events(dim.usage)
 
 
 def attention_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -147,8 +165,8 @@ GROUP BY e.OriginalID"""
 
 def daily_active_users_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct daily users per driver."""
-    inp = Inputs(spark, tables_dir)
-    return U.daily_active_users_approx(inp.usage, inp.classified_apps)
+    dim = _Dimension(Inputs(spark, tables_dir))
+    return U.daily_active_users_approx(dim.usage, dim.classified_apps)
 
 
 def active_time_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
