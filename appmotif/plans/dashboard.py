@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from appmotif import schemas
 from appmotif.operators import explore as X
+from appmotif.session import ship_package
 from appmotif.sources import exports, published
 
 TEST_QUERY = "chat"
@@ -18,6 +19,7 @@ TEST_QUERY = "chat"
 
 def read_map(spark: SparkSession, root: str) -> DataFrame:
     """The published classified map (raises TableNotPublishedError if missing)."""
+    ship_package(spark)
     return published.read_published(spark, root, schemas.MAPPED)
 
 

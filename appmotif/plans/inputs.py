@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from appmotif import schemas
 from appmotif.operators import classify as cl
 from appmotif.operators.dedup import dedup_first
+from appmotif.session import ship_package
 from appmotif.sources.tables import catalog_scan, read_table, table_path
 from appmotif.taxonomy import Taxonomy
 
@@ -19,6 +20,7 @@ class Inputs:
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
         self.tables_dir = tables_dir.rstrip("/")
+        ship_package(spark)
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import os
+import shutil
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -42,9 +45,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a shared folder "
-            "before running jobs that write tables or checkpoints")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; set it to a shared folder "
+                "before running jobs that write tables or checkpoints")
+        # A single-machine session (tests, local runs) may use a local folder.
+        path = tempfile.mkdtemp(prefix="appmotif-ck-")
+        spark.conf.set("spark.checkpoint.dir", path)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
@@ -59,3 +66,24 @@ def job_dir(spark: SparkSession, tables_dir: str, job: str) -> str:
     """
     digest = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
     return f"{checkpoint_dir(spark)}/appmotif/{digest}/{job}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on Python workers (once per application).
+
+    Jobs that run Python on executors (model calls, neighbour search,
+    t-SNE) need the package there; it is zipped from where it is loaded
+    and added with ``addPyFile``.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    here = os.path.dirname(os.path.abspath(__file__))
+    out = tempfile.mkdtemp(prefix="appmotif-pkg-")
+    zipped = shutil.make_archive(os.path.join(out, "appmotif"), "zip",
+                                 os.path.dirname(here), os.path.basename(here))
+    spark.sparkContext.addPyFile(zipped)
+    _SHIPPED.add(app)
