@@ -289,3 +289,42 @@ c AS (
   FROM catalog)
 SELECT *, n_class_mismatch = 0 AND n_bad_label = 0 AND n_missing_attributes = 0
           AND n_duplicate_ids = 0 AS ok FROM c"""
+
+
+def keyword_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where keyword priority decides: ambiguous-genre apps hit by several drivers' keywords.
+
+    One row per (winning_driver, overridden_driver) with the number of apps
+    whose title contains keywords of both, the winner being the driver of
+    the first keyword tried.  Large counts show where reordering or
+    narrowing the keyword groups would change many labels.
+    """
+    inp = Inputs(spark, tables_dir)
+    title = match_lower("title")
+    drivers = sorted({r.motivational_driver for r in inp.taxonomy.rules()})
+    hit = {d: None for d in drivers}
+    for r in inp.taxonomy.rules():
+        c = title.contains(F.lit(r.keyword))
+        hit[r.motivational_driver] = c if hit[r.motivational_driver] is None else hit[r.motivational_driver] | c
+    hits = F.filter(F.array(*[F.when(hit[d], F.lit(d)) for d in drivers]), lambda x: x.isNotNull())
+    gated = inp.unique_apps.where(cl.keyword_gate(F.col("genre"), inp.taxonomy)).select(
+        cl.keyword_hit(title, inp.taxonomy).motivational_driver.alias("winning_driver"),
+        hits.alias("_hits"))
+    pairs = gated.where(F.size("_hits") >= 2).select(
+        "winning_driver", F.explode("_hits").alias("overridden_driver"))
+    return (pairs.where(F.col("overridden_driver") != F.col("winning_driver"))
+            .groupBy("winning_driver", "overridden_driver").agg(F.count(F.lit(1)).alias("n_apps")))
+
+
+KEYWORD_CONFLICTS_SQL = f"""
+WITH {R.DEDUP},
+gated AS (SELECT * FROM dedup WHERE {R.GATE.format(g='genre')}),
+hits AS (SELECT g.src_order, k.motivational_driver,
+                min(lpad(CAST(k.priority AS VARCHAR), 10, '0') || k.keyword) AS ord
+         FROM gated g JOIN keyword_rules k ON contains({R.TITLE_MATCH.format(t='g.title')}, k.keyword)
+         GROUP BY 1, 2),
+win AS (SELECT src_order, arg_min(motivational_driver, ord) AS winner FROM hits GROUP BY 1
+        HAVING count(*) >= 2)
+SELECT w.winner AS winning_driver, h.motivational_driver AS overridden_driver, count(*) AS n_apps
+FROM win w JOIN hits h ON w.src_order = h.src_order AND h.motivational_driver <> w.winner
+GROUP BY 1, 2"""

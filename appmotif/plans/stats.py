@@ -174,3 +174,33 @@ SELECT 'loaded' AS stage, count(*) AS n_rows FROM apps
 UNION ALL SELECT 'unique', count(*) FROM dedup
 UNION ALL SELECT 'embedded', count(*) FROM top t JOIN app_vectors v ON t.OriginalID = v.OriginalID
   WHERE len(v.embedding) > 0"""
+
+
+def driver_install_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apps per driver and order of magnitude of lenient installs, with the share in the driver.
+
+    installs_bucket is the number of decimal digits minus one (0 for 1-9,
+    1 for 10-99, ...); apps with no count or a count below 1 fall in the
+    NULL bucket.  It shows whether a driver's apps are mostly niche or
+    mostly mass-market, which the top-k lists alone do not.
+    """
+    from pyspark.sql import Window
+    from appmotif.functions.installs import installs_lenient
+    inp = Inputs(spark, tables_dir)
+    n = installs_lenient("realInstalls")
+    bucket = F.when(n >= 1, F.length(n.cast("string")) - 1).cast("int")
+    counts = (inp.labelled.withColumn("installs_bucket", bucket)
+              .groupBy("motivational_driver", "installs_bucket").agg(F.count(F.lit(1)).alias("n_apps")))
+    total = F.sum("n_apps").over(Window.partitionBy("motivational_driver"))
+    return counts.withColumn("share", F.col("n_apps") / total)
+
+
+DRIVER_INSTALL_BUCKETS_SQL = f"""
+WITH {R.LABELLED},
+b AS (SELECT motivational_driver,
+             CASE WHEN {R.LENIENT.format(c='realInstalls')} >= 1
+                  THEN CAST(length(CAST({R.LENIENT.format(c='realInstalls')} AS VARCHAR)) - 1 AS INTEGER)
+             END AS installs_bucket
+      FROM labelled),
+c AS (SELECT motivational_driver, installs_bucket, count(*) AS n_apps FROM b GROUP BY 1, 2)
+SELECT *, n_apps / sum(n_apps) OVER (PARTITION BY motivational_driver)::DOUBLE AS share FROM c"""
