@@ -101,7 +101,8 @@ class HttpGenerateBackend(CallableBackend):
 
 def call_backend(requests: DataFrame, backend, text_col: str, value_col: str,
                  value_type: T.DataType, key: str = "OriginalID",
-                 batch_rows: int = 64, keep_missing: bool = False) -> DataFrame:
+                 batch_rows: int = 64, keep_missing: bool = False,
+                 partitions: int | None = None) -> DataFrame:
     """One backend answer per request row: (key, value, answered_at).
 
     Rows the backend leaves unanswered (``None``) are dropped unless
@@ -128,7 +129,10 @@ def call_backend(requests: DataFrame, backend, text_col: str, value_col: str,
                     out = out[out[value_col].notna()]
                 if len(out):
                     yield out
-    return requests.select(key, text_col).mapInPandas(run, schema)
+    # Requests often come from a global top-n, which leaves them in one
+    # partition; spread them so calls run in parallel across executors.
+    parts = partitions or requests.sparkSession.sparkContext.defaultParallelism
+    return requests.select(key, text_col).repartition(parts, key).mapInPandas(run, schema)
 
 
 class ReplyStore:
