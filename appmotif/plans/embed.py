@@ -126,12 +126,17 @@ def tsne_affinities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _affinities(Inputs(spark, tables_dir))[2]
 
 
-def tsne_coordinates(inp: Inputs, max_iter: int = TSNE_ITER) -> DataFrame:
-    """2-D t-SNE positions of the embedded apps (NULL-free; empty below three apps)."""
+def _reduced_and_layout(inp: Inputs, max_iter: int = TSNE_ITER):
     pca, n, aff = _affinities(inp)
     if n < 3:
-        return inp.spark.createDataFrame([], "OriginalID string, embedding_x double, embedding_y double")
-    return tsne.layout(tsne.start_positions(pca), aff.checkpoint(), max_iter=max_iter)
+        empty = "OriginalID string, embedding_x double, embedding_y double"
+        return pca, inp.spark.createDataFrame([], empty)
+    return pca, tsne.layout(tsne.start_positions(pca), aff.checkpoint(), max_iter=max_iter)
+
+
+def tsne_coordinates(inp: Inputs, max_iter: int = TSNE_ITER) -> DataFrame:
+    """2-D t-SNE positions of the embedded apps (NULL-free; empty below three apps)."""
+    return _reduced_and_layout(inp, max_iter)[1]
 
 
 def tsne_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,6 +144,20 @@ def tsne_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tsne_coordinates(Inputs(spark, tables_dir))
 
 
+def layout_quality(spark: SparkSession, tables_dir: str, k: int = SIMILAR_K) -> DataFrame:
+    """Per driver: how much the t-SNE map keeps drivers and neighbourhoods together.
+
+    Compares each app's k nearest map neighbours with its driver and with its
+    k nearest neighbours in the ten reduced dimensions, so a change to the
+    layout settings can be judged by whether drivers still form regions and
+    local structure survives the projection.
+    """
+    inp = Inputs(spark, tables_dir)
+    pca, coords = _reduced_and_layout(inp)
+    drivers = inp.classified_apps.select("OriginalID", "motivational_driver")
+    return tsne.neighbourhood_quality(coords, pca, drivers, k)
+
+
 def similar_apps(spark: SparkSession, tables_dir: str, k: int = SIMILAR_K) -> DataFrame:
     """For every embedded app, its most similar apps by cosine similarity."""
     v = Inputs(spark, tables_dir).vectors

@@ -120,3 +120,44 @@ def test_layout_keeps_planted_clusters_apart(spark):
     within = np.mean([np.linalg.norm(Y[labels == c] - cent[c], axis=1).mean() for c in range(3)])
     between = min(np.linalg.norm(cent[a] - cent[b]) for a in range(3) for b in range(a + 1, 3))
     assert between > 2 * within
+
+
+def _nearest(points, i, k):
+    d = np.sqrt(((points - points[i]) ** 2).sum(axis=1))
+    d[i] = np.inf
+    return set(np.argsort(d, kind="stable")[:k])
+
+
+def test_neighbourhood_quality_matches_brute_force(spark):
+    rng = np.random.default_rng(7)
+    n, k = 60, 5
+    xy = rng.normal(size=(n, 2))
+    vec = rng.normal(size=(n, 4))
+    names = ["Escape", "Growth", "Connection"]
+    drivers = [names[i % 3] for i in range(n - 1)] + ["Achievement"]
+    ids = [f"app{i:03d}" for i in range(n)]
+    coords = spark.createDataFrame([(ids[i], float(xy[i, 0]), float(xy[i, 1])) for i in range(n)],
+                                   "OriginalID string, embedding_x double, embedding_y double")
+    reduced = spark.createDataFrame([(ids[i], [float(v) for v in vec[i]]) for i in range(n)],
+                                    "OriginalID string, pca array<double>")
+    # One app has no driver row, so it is left out of every measure.
+    labels = spark.createDataFrame([(ids[i], drivers[i]) for i in range(1, n)],
+                                   "OriginalID string, motivational_driver string")
+    got = {r["motivational_driver"]: r
+           for r in tsne.neighbourhood_quality(coords, reduced, labels, k).collect()}
+
+    keep = np.arange(1, n)
+    same, recall = {}, {}
+    for j, i in enumerate(keep):
+        on_map = {keep[m] for m in _nearest(xy[keep], j, k)}
+        in_space = {keep[m] for m in _nearest(vec[keep], j, k)}
+        same.setdefault(drivers[i], []).append(np.mean([drivers[m] == drivers[i] for m in on_map]))
+        recall.setdefault(drivers[i], []).append(len(on_map & in_space) / k)
+    assert set(got) == set(same)
+    for d in same:
+        size = len(same[d])
+        assert got[d]["n_apps"] == size
+        assert abs(got[d]["chance_share"] - (size - 1) / (len(keep) - 1)) < 1e-12
+        assert abs(got[d]["same_driver_share"] - np.mean(same[d])) < 1e-12
+        assert abs(got[d]["neighbour_recall"] - np.mean(recall[d])) < 1e-12
+    assert got["Achievement"]["n_apps"] == 1 and got["Achievement"]["same_driver_share"] == 0.0
