@@ -24,7 +24,7 @@ from appmotif.session import ship_package
 #: Labelled pages that the weights are fitted on, at most.
 LABELLED = 200
 
-_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|[^<]+|<""", re.S)
+_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^<>"']|"[^"]*"|'[^']*')*+)>|[^<]+|<""", re.S)
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 #: Elements whose content is no markup.
@@ -49,10 +49,10 @@ class Weights:
         self.words, self.tags = words or {}, tags or {}
 
     def word(self, element: str) -> float:
-        return self.words.get(element, 0.5)
+        return self.words.get(element, 1.0)
 
     def tag(self, name: str) -> float:
-        return self.tags.get(name, -1.0)
+        return self.tags.get(name, -0.3)
 
 
 def _apart(name: str, attributes: str, in_article: bool) -> bool:
@@ -66,8 +66,11 @@ def _apart(name: str, attributes: str, in_article: bool) -> bool:
 
 def _tokens(page: str) -> list[tuple[str, str, str, int]]:
     """Tags (kind `<` or `/`, name, attributes, end) and texts (kind ``, text, nothing, end) in order."""
-    found, at = [], 0
+    found, at, last = [], 0, page.rfind(">")
     while at < len(page):
+        if at > last:  # no tag ends here any more
+            found.append(("", page[at:], "", len(page)))
+            break
         match = _TOKEN.match(page, at)
         at = match.end()
         if match[2]:
