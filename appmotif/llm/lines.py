@@ -66,7 +66,7 @@ def drop_repeated_lines(docs: DataFrame, min_lines: int = 3, id_col: str = "doc_
     A run is at least `min_lines` consecutive lines, blank ones not counted, that occur elsewhere in any
     text; the copy in the smallest id (and, within a text, the first) stays.  Other texts, null and empty
     ones too, stay as they are.  A text that was one repeated run becomes empty.  Ids must be unique;
-    among rows that repeat an id a run counts as repeated, and all of them lose the same lines.
+    rows that repeat an id count as one text.
     """
     starts = (repeated_lines(docs, min_lines, id_col, text_col)
               .groupBy("id").agg(F.collect_set("pos").alias("_starts")).withColumnRenamed("id", "_id"))

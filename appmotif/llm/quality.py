@@ -14,13 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Buckets of the multinomials.
-BUCKETS = 1 << 16
+BUCKETS = 1 << 14
 #: Added to every bucket's count, in n-grams per million.
 SMOOTHING = 2.0
 #: Trusted documents that the target multinomial is built from, at most.
 TRUSTED = 20_000
 #: Documents whose mean log-likelihood ratio is lower are rejected.
-THRESHOLD = -0.25
+THRESHOLD = -0.14
 
 _SPACE = " \t\n\u000b\f\r"
 _SYMBOLS = "#*$%&|<>"
@@ -110,16 +110,16 @@ def measure_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id",
     without = lambda characters: F.length(F.translate(text, characters, ""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.translate(line, _SPACE, "")) > 0)
     weights = bucket_weights(docs, trusted, id_col, text_col).scalar()
-    measures = let(F.struct(words_of(text).alias("words"), weights.alias("weights")), lambda x: F.struct(
+    measures = let(F.struct(words_of(text).alias("words"), F.col("_weights").alias("weights")), lambda x: F.struct(
         F.size(x["words"]).alias("n_words"), _repeated_words(x["words"]).alias("repeated"),
         _mean_ratio(x["words"], x["weights"]).alias("score")))
     verdict = lambda m: (m["n_words"] >= 50) & (100 * m["repeated"] <= 50 * m["n_words"])
-    return docs.withColumn("quality", let(measures, lambda m: F.struct(
+    return docs.withColumn("_weights", weights).withColumn("quality", let(measures, lambda m: F.struct(
         m["n_words"].cast("long").alias("n_words"), without(_SPACE).cast("long").alias("word_chars"),
         (F.length(text) - without(_SYMBOLS)).cast("long").alias("n_symbols"),
         let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
         m["repeated"].cast("long").alias("n_repeat_words"), (~verdict(m)).alias("base_failed"),
-        m["score"].alias("score"), (verdict(m) & (m["score"] >= threshold)).alias("kept"))))
+        m["score"].alias("score"), (verdict(m) & (m["score"] >= threshold)).alias("kept")))).drop("_weights")
 
 
 def keep_good(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

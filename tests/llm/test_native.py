@@ -24,8 +24,9 @@ def without_later_runs(texts, size):
     """texts by id, in the order of the ids."""
     seen, lost = set(), {key: set() for key in texts}
     for key in sorted(texts):
-        filled = [i for i, line in enumerate((texts[key] or "").split("\n")) if line.strip(" \t\v\f\r")]
-        lines = [(texts[key] or "").split("\n")[i].strip(" \t\v\f\r") for i in filled]
+        split = [line.strip(" \t\v\f\r") for line in (texts[key] or "").split("\n")]
+        filled = [i for i, line in enumerate(split) if line]
+        lines = [split[i] for i in filled]
         for p in range(len(lines) - size + 1):
             window = tuple(lines[p : p + size])
             if window in seen:
