@@ -5,8 +5,10 @@ from the first '{' to the last '}' is taken and must be exactly one strict
 JSON object (double quotes, unique keys, nothing after it).  Parsing uses
 Spark's VARIANT functions, so it runs inside the JVM without Python:
 
-* ``try_parse_json`` of '[' + slice + ']' is an array of exactly one
-  element only when the slice is one JSON value with nothing after it;
+* the slice is one JSON value with nothing after it only when both
+  '[' + slice + ']' parses as an array of exactly one element and
+  '{"v":' + slice + '}' parses too (text after the closing bracket of the
+  first would be ignored);
 * ``schema_of_variant`` then tells an object from other values, and a
   string field from a number, an array or a JSON null (``VOID``).
 """
@@ -51,6 +53,7 @@ def parse_verdict(reply: Column) -> Column:
     wrapped = F.try_parse_json(F.concat(F.lit("["), sliced, F.lit("]")))
     one = F.coalesce(F.schema_of_variant(wrapped).startswith("ARRAY<"), F.lit(False)) & (
         F.coalesce(F.size(F.try_variant_get(wrapped, "$", "array<variant>")), F.lit(0)) == 1)
+    one &= F.try_parse_json(F.concat(F.lit('{"v":'), sliced, F.lit("}"))).isNotNull()
     obj = F.try_variant_get(wrapped, "$[0]", "variant")
     is_object = one & F.coalesce(F.schema_of_variant(obj).startswith("OBJECT<"), F.lit(False))
     psy, psy_schema = _field(obj, "psychographic")

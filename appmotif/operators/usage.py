@@ -86,17 +86,16 @@ def daily_time_share(events: DataFrame, classified: DataFrame) -> DataFrame:
     no counted time; the drivers are a few labels, expanded per day with a
     literal array rather than a join.
     """
-    sums = daily_driver_seconds(events, classified)
     drivers = _drivers_present(classified)
-    days = sums.groupBy("usage_date").agg(
-        F.sum("active_seconds").cast("double").alias("_day_total"))
-    grid = days.select("usage_date", "_day_total",
+    days = daily_driver_seconds(events, classified).groupBy("usage_date").agg(
+        F.sum("active_seconds").cast("double").alias("_day_total"),
+        F.map_from_entries(F.collect_list(F.struct("motivational_driver", "active_seconds"))).alias("_seconds"))
+    grid = days.select("usage_date", "_day_total", "_seconds",
                        F.explode(F.array(*[F.lit(d) for d in drivers])).alias("motivational_driver"))
-    joined = (grid.join(sums, ["usage_date", "motivational_driver"], "left")
-              .join(F.broadcast(driver_catalog_share(classified)), "motivational_driver", "left"))
+    joined = grid.join(F.broadcast(driver_catalog_share(classified)), "motivational_driver", "left")
     # A day whose counted time is all zero gives every driver share 0.
-    share = F.coalesce(F.try_divide(F.col("active_seconds").cast("double"), F.col("_day_total")),
-                       F.lit(0.0))
+    seconds = F.col("_seconds")[F.col("motivational_driver")].cast("double")
+    share = F.coalesce(F.try_divide(seconds, F.col("_day_total")), F.lit(0.0))
     return joined.select("usage_date", "motivational_driver", share.alias("time_share"),
                          F.coalesce(F.col("catalog_share"), F.lit(0.0)).alias("catalog_share"))
 
@@ -202,17 +201,24 @@ def daily_active_users_approx(usage: DataFrame, classified: DataFrame,
                          F.hll_sketch_estimate("_sk").alias("approx_users"))
 
 
-def active_time_quantiles(events: DataFrame, classified: DataFrame,
-                          accuracy: int = 10000) -> DataFrame:
-    """Exact event count and approximate p50/p90/p99 of active time per driver."""
-    counted = (events.where(F.col("active_seconds").isNotNull())
-               .join(app_drivers(classified), "OriginalID"))
-    q = F.percentile_approx("active_seconds", [0.5, 0.9, 0.99], accuracy)
-    out = counted.groupBy("motivational_driver").agg(
-        F.count(F.lit(1)).alias("n_events"), q.alias("_q"))
-    return out.select("motivational_driver", "n_events",
-                      *[F.col("_q")[i].cast("decimal(12,2)").alias(n)
-                        for i, n in enumerate(("p50", "p90", "p99"))])
+def active_time_quantiles(events: DataFrame, classified: DataFrame) -> DataFrame:
+    """Event count and p50, p90 and p99 of active time per driver.
+
+    Events are counted per app and duration before they meet the app
+    dimension.  The quantiles come from running counts over a driver's
+    distinct durations, whose number levels off as events grow.
+    """
+    counts = (events.where(F.col("active_seconds").isNotNull())
+              .groupBy("OriginalID", "active_seconds").agg(F.count(F.lit(1)).alias("_n"))
+              .join(app_drivers(classified), "OriginalID")
+              .groupBy("motivational_driver", "active_seconds").agg(F.sum("_n").alias("_n")))
+    driver = Window.partitionBy("motivational_driver")
+    ranked = (counts.withColumn("_upto", F.sum("_n").over(driver.orderBy("active_seconds")))
+              .withColumn("_total", F.sum("_n").over(driver)))
+    return ranked.groupBy("motivational_driver").agg(
+        F.max("_total").alias("n_events"),
+        *[F.min(F.when(F.col("_upto") >= F.ceil(q * F.col("_total")), F.col("active_seconds")))
+          .cast("decimal(12,2)").alias(name) for q, name in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99"))])
 
 
 def heavy_hitters(events: DataFrame, min_share: float = 0.01) -> DataFrame:

@@ -12,12 +12,15 @@ from appmotif import schemas
 from appmotif.functions.verdict import parse_verdict
 from appmotif.operators import audit as A
 from appmotif.operators import rank
+from appmotif.operators.classify import classify
+from appmotif.operators.dedup import dedup_first
 from appmotif.operators.inference import ReplyStore
 from appmotif.plans import reference_sql as R
 from appmotif.plans.inputs import Inputs
 from appmotif.plans.stats import AUDIT_PER_GROUP
-from appmotif.session import job_dir
+from appmotif.session import checkpoint_dir, job_dir
 from appmotif.sources import published
+from appmotif.taxonomy import DRIVERS, FALLBACK_METHOD, GENRE_METHOD, PRAGMATIC_DRIVER
 
 log = logging.getLogger(__name__)
 
@@ -102,3 +105,37 @@ def audit_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp = Inputs(spark, tables_dir)
     parsed = A.latest_replies(inp.replies).withColumn("outcome", parse_verdict(F.col("reply")).outcome)
     return A.outcome_counts(parsed)
+
+
+def taxonomy_revision(spark: SparkSession, tables_dir: str, least_verdicts: int = 5) -> DataFrame:
+    """What the audit verdicts say about each genre's driver, with a proposed driver.
+
+    The driver that more than half of a genre's verdicts name is proposed if
+    there are at least ``least_verdicts``.  The proposed genre table is
+    published next to the job's other tables; the current one stays as it is.
+    """
+    inp = Inputs(spark, tables_dir)
+    rows = dedup_first(inp.apps.select("OriginalID", "title", "genre", "src_order"))
+    apps = classify(rows, inp.taxonomy).where(
+        F.col("classification_method").isin(GENRE_METHOD, FALLBACK_METHOD) & F.col("genre").isNotNull())
+    verdicts = parse_audit_verdicts(spark, tables_dir).where(F.col("llm_driver").isin(*DRIVERS))
+    votes = (apps.join(verdicts.select("OriginalID", "llm_driver"), "OriginalID").groupBy("genre", "llm_driver")
+             .agg(F.count(F.lit(1)).alias("n")).groupBy("genre")
+             .agg(F.sum("n").alias("n_verdicts"), F.max(F.struct("n", "llm_driver")).alias("top"),
+                  F.map_from_entries(F.collect_list(F.struct("llm_driver", "n"))).alias("by")))
+    changed = (F.col("n_verdicts") >= least_verdicts) & (2 * F.col("top.n") > F.col("n_verdicts"))
+    out = (apps.groupBy("genre").agg(F.first("motivational_driver").alias("current_driver"), F.count(F.lit(1)).alias("n_apps"))
+           .join(votes, "genre", "left")
+           .withColumn("proposed_driver", F.when(changed, F.col("top.llm_driver")).otherwise(F.col("current_driver")))
+           .select("genre", "current_driver", "n_apps", F.coalesce("n_verdicts", F.lit(0)).alias("n_verdicts"),
+                   F.coalesce(F.col("by")[F.col("current_driver")], F.lit(0)).alias("n_agree"), "proposed_driver",
+                   F.when(F.col("proposed_driver") == PRAGMATIC_DRIVER, "PRAGMATIC").otherwise("HEDONIC").alias("proposed_class"),
+                   F.when(F.col("proposed_driver") != F.col("current_driver"), F.col("n_apps")).otherwise(0).alias("n_relabelled")))
+    checkpoint_dir(spark)
+    out = out.checkpoint()
+    new = out.where("n_relabelled > 0").select("genre", F.col("proposed_class").alias("_class"), F.col("proposed_driver").alias("_driver"))
+    table = inp.taxonomy.genres.join(new, "genre", "full").select(
+        "genre", F.coalesce("_class", "psychographic_class").alias("psychographic_class"),
+        F.coalesce("_driver", "motivational_driver").alias("motivational_driver"))
+    published.publish(table, job_dir(spark, tables_dir, "proposed_genre_taxonomy"), key="genre")
+    return out

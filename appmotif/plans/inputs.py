@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from appmotif import schemas
 from appmotif.operators import classify as cl
 from appmotif.operators.dedup import dedup_first
+from appmotif.operators.quality import require_valid_taxonomy
 from appmotif.session import ship_package
 from appmotif.sources.tables import catalog_scan, read_table, table_path
 from appmotif.taxonomy import Taxonomy
@@ -30,9 +31,15 @@ class Inputs:
         return catalog_scan(self.spark, table_path(self.tables_dir, "apps"))
 
     @cached_property
-    def taxonomy(self) -> Taxonomy:
+    def unchecked_taxonomy(self) -> Taxonomy:
         return Taxonomy.from_tables(self.spark, self.tables_dir)
 
+    @cached_property
+    def taxonomy(self) -> Taxonomy:
+        """The taxonomy; a job that asks for an invalid one stops here."""
+        require_valid_taxonomy(self.unchecked_taxonomy)
+        return self.unchecked_taxonomy
+
     @cached_property
     def unique_apps(self) -> DataFrame:
         """First crawl row per app id."""
@@ -45,8 +52,12 @@ class Inputs:
 
     @cached_property
     def classified_apps(self) -> DataFrame:
-        """Per app: id, src_order and the three labels."""
-        return self.labelled.select("OriginalID", "src_order", *cl.LABEL_COLUMNS)
+        """Per app: id, src_order and the three labels.
+
+        Only the columns that decide a label go through the dedup shuffle.
+        """
+        rows = dedup_first(self.apps.select("OriginalID", "title", "genre", "src_order"))
+        return cl.classify(rows, self.taxonomy).select("OriginalID", "src_order", *cl.LABEL_COLUMNS)
 
     @cached_property
     def catalog(self) -> DataFrame:

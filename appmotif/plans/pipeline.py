@@ -72,7 +72,6 @@ def run_pipeline(spark: SparkSession, tables_dir: str, out_root: str, embed_back
     CSV exports and the stage counts.
     """
     inp = Inputs(spark, tables_dir)
-    quality.require_valid_taxonomy(inp.taxonomy)
     run = uuid.uuid4().hex[:12]
     stage_dir = f"{out_root}/stages/{run}"
     catalog = inp.catalog

@@ -27,14 +27,15 @@ class _Dimension:
         self.apps = inp.apps
 
 
-def _counted(spark: SparkSession, tables_dir: str):
+def _counted(spark: SparkSession, tables_dir: str, *columns: str):
+    """The app dimension and the distinct events, of which only ``columns`` are read."""
     dim = _Dimension(Inputs(spark, tables_dir))
-    return dim, U.distinct_events(dim.usage)
+    return dim, U.distinct_events(dim.usage.select("event_id", *columns))
 
 
 def attention_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day and driver: share of active time against share of the catalog."""
-    inp, events = _counted(spark, tables_dir)
+    inp, events = _counted(spark, tables_dir, "OriginalID", "ts", "active_seconds")
     return U.attention_gap(events, inp.classified_apps)
 
 
@@ -61,7 +62,7 @@ FROM shares"""
 
 def attention_gap_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Over the whole period: each driver's time share against its catalog share."""
-    inp, events = _counted(spark, tables_dir)
+    inp, events = _counted(spark, tables_dir, "OriginalID", "active_seconds")
     return U.attention_gap_total(events, inp.classified_apps)
 
 
@@ -80,7 +81,7 @@ FROM drivers r LEFT JOIN sums s ON s.motivational_driver = r.motivational_driver
 
 def driver_share_moving_avg(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily time share per driver with its trailing seven-day average."""
-    inp, events = _counted(spark, tables_dir)
+    inp, events = _counted(spark, tables_dir, "OriginalID", "ts", "active_seconds")
     return U.share_moving_average(U.daily_time_share(events, inp.classified_apps))
 
 
@@ -94,7 +95,7 @@ FROM shares"""
 
 def top_apps_by_active_time(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The apps with the most active time in each driver."""
-    inp, events = _counted(spark, tables_dir)
+    inp, events = _counted(spark, tables_dir, "OriginalID", "user_id", "active_seconds")
     return U.top_apps_by_active_time(events, inp.classified_apps, k)
 
 
@@ -111,7 +112,7 @@ FROM r WHERE rk <= 10"""
 
 def user_driver_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per user: how active time splits across the four drivers."""
-    inp, events = _counted(spark, tables_dir)
+    inp, events = _counted(spark, tables_dir, "OriginalID", "user_id", "active_seconds")
     return U.user_driver_affinity(events, inp.classified_apps)
 
 
@@ -136,7 +137,7 @@ FROM u"""
 
 def usage_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day: events that arrived late or stamped before their start."""
-    _, events = _counted(spark, tables_dir)
+    _, events = _counted(spark, tables_dir, "ts", "ingested_at")
     return U.late_arrivals(events)
 
 
@@ -151,7 +152,7 @@ FROM events GROUP BY 1"""
 
 def usage_orphan_apps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Telemetry app ids that match no catalog app, with their volume."""
-    inp, events = _counted(spark, tables_dir)
+    inp, events = _counted(spark, tables_dir, "OriginalID", "user_id", "active_seconds")
     return U.orphan_apps(events, inp.apps)
 
 
@@ -171,13 +172,13 @@ def daily_active_users_approx(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def active_time_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate p50, p90 and p99 of time per usage interval for each driver."""
-    inp, events = _counted(spark, tables_dir)
+    inp, events = _counted(spark, tables_dir, "OriginalID", "active_seconds")
     return U.active_time_quantiles(events, inp.classified_apps)
 
 
 def heavy_hitter_apps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apps that each take more than one percent of all telemetry events."""
-    _, events = _counted(spark, tables_dir)
+    _, events = _counted(spark, tables_dir, "OriginalID")
     return U.heavy_hitters(events)
 
 

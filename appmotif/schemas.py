@@ -55,6 +55,14 @@ APP_USAGE = T.StructType([
     T.StructField("active_seconds", T.DecimalType(12, 2)),
 ])
 
+DEVICE_REGISTRATIONS = T.StructType([
+    T.StructField("registration_id", T.LongType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("registered_at", T.TimestampNTZType()),
+    T.StructField("platform", T.StringType()),
+    T.StructField("device_model", T.StringType()),
+])
+
 TABLES = {
     "apps": APPS,
     "genre_taxonomy": GENRE_TAXONOMY,
@@ -63,6 +71,7 @@ TABLES = {
     "app_vectors": APP_VECTORS,
     "audit_replies": AUDIT_REPLIES,
     "app_usage": APP_USAGE,
+    "device_registrations": DEVICE_REGISTRATIONS,
 }
 
 # Column order of the classified catalog (the published table keeps

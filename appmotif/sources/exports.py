@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from appmotif import schemas
+from appmotif.taxonomy import CLASSES, DRIVERS
 
 CSV_OPTIONS = {
     "header": "true", "quote": '"', "escape": '"', "emptyValue": "", "nullValue": "",
@@ -23,17 +24,12 @@ CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST"}
 
 EXPORT_SCHEMA = T.StructType([f for f in schemas.MAPPED.fields if f.name != "src_order"])
 
-# Folder names of the seven CSV datasets of a bundle.
+# Folder of the CSV dataset with all rows; the others are named by their label.
 JOINT = "all"
-BY_CLASS = "by_class"
-BY_DRIVER = "by_driver"
 
 
-def write_csv(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    writer = df.write.mode("errorifexists").options(**CSV_OPTIONS)
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.csv(path)
+def write_csv(df: DataFrame, path: str) -> None:
+    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType = EXPORT_SCHEMA) -> DataFrame:
@@ -43,17 +39,17 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType = EXPORT_SCHEM
 def export_csv_bundle(df: DataFrame, out_dir: str) -> dict[str, str]:
     """Seven headed CSV datasets: all rows, one per class, one per driver.
 
-    Splits are written with ``partitionBy`` on a lower-cased copy of the
-    label, so each split keeps all 15 columns, including its own label,
-    and is named by the label in lower case (``by_class/class=hedonic``).
+    Returns each dataset's folder by name: ``all`` and the labels in lower
+    case.  Every dataset has all 15 columns.
     """
     rows = df.select(*schemas.EXPORT_COLUMNS)
-    out = out_dir.rstrip("/")
-    write_csv(rows, f"{out}/{JOINT}")
-    write_csv(rows.withColumn("class", F.lower("psychographic_class")), f"{out}/{BY_CLASS}", "class")
-    write_csv(rows.withColumn("driver", F.lower("motivational_driver")), f"{out}/{BY_DRIVER}", "driver")
-    return {"all": f"{out}/{JOINT}", "by_class": f"{out}/{BY_CLASS}",
-            "by_driver": f"{out}/{BY_DRIVER}"}
+    parts = {JOINT: rows}
+    for column, labels in (("psychographic_class", CLASSES), ("motivational_driver", DRIVERS)):
+        parts |= {label.lower(): rows.where(F.col(column) == label) for label in labels}
+    folders = {name: f"{out_dir.rstrip('/')}/{name}" for name in parts}
+    for name, part in parts.items():
+        write_csv(part, folders[name])
+    return folders
 
 
 def export_json(df: DataFrame, path: str) -> None:

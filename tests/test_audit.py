@@ -87,3 +87,33 @@ def test_generated_replies_are_stored_and_reused(spark, scratch):
     assert store.read().count() == 2
     A.generate_replies(prompts, recorded, store, backend).collect()
     assert store.read().count() == 2
+
+
+def test_text_after_the_object_is_an_error(spark):
+    # Made-up replies whose first and last brace enclose more than one JSON object.
+    replies = ['[{"psychographic": "A"}] or [{"psychographic": "B"}]', '{"psychographic": "A"}] text }']
+    rows = spark.createDataFrame([(r,) for r in replies], "reply string").select(parse_verdict(F.col("reply")).alias("v"))
+    assert [r.v.llm_psychographic for r in rows.collect()] == ["ERROR", "ERROR"]
+
+
+def test_taxonomy_revision(spark, mid_dir):
+    from collections import Counter, defaultdict
+
+    from appmotif.plans import audit, catalog
+    verdict = {r.OriginalID: r.llm_driver for r in audit.parse_audit_verdicts(spark, mid_dir).collect()}
+    genre = {r.OriginalID: r.genre for r in catalog.dedup_catalog(spark, mid_dir).collect()}
+    apps, votes = defaultdict(list), defaultdict(Counter)
+    for r in catalog.classify_apps(spark, mid_dir).collect():
+        if r.classification_method in ("deterministic_genre", "default_fallback") and genre[r.OriginalID] is not None:
+            apps[genre[r.OriginalID]].append(r.motivational_driver)
+            if r.OriginalID is not None and verdict.get(r.OriginalID) in ("Achievement", "Connection", "Escape", "Growth"):
+                votes[genre[r.OriginalID]][verdict[r.OriginalID]] += 1
+    rows = audit.taxonomy_revision(spark, mid_dir).collect()
+    assert {r.genre for r in rows} == set(apps) and len(rows) == len(apps)
+    for r in rows:
+        named, total = votes[r.genre].most_common(1)[0] if votes[r.genre] else (None, 0), sum(votes[r.genre].values())
+        wanted = named[0] if total >= 5 and 2 * named[1] > total else apps[r.genre][0]
+        assert (r.current_driver, r.n_apps, r.n_verdicts) == (apps[r.genre][0], len(apps[r.genre]), total)
+        assert r.n_agree == votes[r.genre][r.current_driver] and r.proposed_driver == wanted
+        assert r.proposed_class == ("PRAGMATIC" if wanted == "Achievement" else "HEDONIC")
+        assert r.n_relabelled == (r.n_apps if wanted != r.current_driver else 0)

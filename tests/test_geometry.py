@@ -114,7 +114,7 @@ def test_layout_keeps_planted_clusters_apart(spark):
     start = spark.createDataFrame([(i, float(x[0]) * 1e-4, float(x[1]) * 1e-4) for i, x in zip(ids, X)],
                                   "OriginalID string, x0 double, y0 double")
     out = {r["OriginalID"]: (r["embedding_x"], r["embedding_y"])
-           for r in tsne.layout(start, aff, max_iter=300, exaggeration_iter=100, partitions=3).collect()}
+           for r in tsne.layout(start, aff, max_iter=300, exaggeration_iter=100).collect()}
     Y = np.array([out[i] for i in ids])
     cent = np.array([Y[labels == c].mean(axis=0) for c in range(3)])
     within = np.mean([np.linalg.norm(Y[labels == c] - cent[c], axis=1).mean() for c in range(3)])
@@ -161,3 +161,20 @@ def test_neighbourhood_quality_matches_brute_force(spark):
         assert abs(got[d]["same_driver_share"] - np.mean(same[d])) < 1e-12
         assert abs(got[d]["neighbour_recall"] - np.mean(recall[d])) < 1e-12
     assert got["Achievement"]["n_apps"] == 1 and got["Achievement"]["same_driver_share"] == 0.0
+
+
+def test_equal_points_give_at_most_k_candidates(spark):
+    points = spark.createDataFrame([(f"p{i:03d}", [1.0, 2.0]) for i in range(200)], "_id string, _v array<double>")
+    for metric in ("euclidean", "cosine"):
+        assert N.knn_candidates(points, 5, metric, block_rows=1000).count() == 200 * 5
+
+
+def test_approximate_search_on_unclustered_points(spark):
+    rng = np.random.default_rng(9)
+    X = rng.normal(size=(3000, 10))
+    ids = [f"p{i:04d}" for i in range(len(X))]
+    found = {}
+    for r in N.approx_knn(_points(spark, X, ids), "OriginalID", "v", 90).select("_id", "_nid").collect():
+        found.setdefault(r[0], set()).add(r[1])
+    recall = [len(found[ids[i]] & {ids[j] for j in _nearest(X, i, 90)}) / 90 for i in range(0, len(X), 50)]
+    assert np.mean(recall) >= 0.9

@@ -40,10 +40,9 @@ def test_csv_bundle_round_trips_text(spark, scratch):
             if want == "":
                 want = None
             assert b[c] == want, (c, r[c], b[c])
-    by_class = exports.read_csv(spark, f"{paths['by_class']}/class=hedonic").count()
-    by_class += exports.read_csv(spark, f"{paths['by_class']}/class=pragmatic").count()
-    drivers = sum(exports.read_csv(spark, f"{paths['by_driver']}/driver={d}").count()
-                  for d in ("achievement", "escape"))
-    assert by_class == drivers == df.count()
-    header = spark.read.text(f"{paths['by_driver']}/driver=escape").first()["value"]
+    assert paths == {name: f"{scratch}/csv/{name}" for name in (
+        "all", "hedonic", "pragmatic", "achievement", "connection", "escape", "growth")}
+    rows = {name: exports.read_csv(spark, path).count() for name, path in paths.items()}
+    assert rows["hedonic"] + rows["pragmatic"] == rows["achievement"] + rows["escape"] == df.count()
+    header = spark.read.text(paths["escape"]).first()["value"]
     assert header.split(",") == schemas.EXPORT_COLUMNS

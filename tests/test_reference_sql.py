@@ -4,11 +4,11 @@ import os
 
 import pytest
 
-from appmotif.plans import audit, catalog, embed, stats, usage
+from appmotif.plans import audit, catalog, embed, journeys, stats, usage
 
 from sql_compare import assert_same, duck
 
-MODULES = [catalog, stats, usage, audit, embed]
+MODULES = [catalog, stats, usage, audit, embed, journeys]
 CASES = [(m, name[:-4].lower()) for m in MODULES for name in dir(m)
          if name.endswith("_SQL") and callable(getattr(m, name[:-4].lower(), None))]
 

@@ -107,3 +107,19 @@ def test_catalog_scan_fails_on_schema_mismatch(spark, scratch):
     bad.write.parquet(f"{scratch}/bad")
     with pytest.raises(SchemaMismatchError):
         catalog_scan(spark, f"{scratch}/bad")
+
+
+def test_jobs_stop_on_an_invalid_taxonomy(spark, small_dir, scratch):
+    import pytest
+
+    from appmotif.plans import catalog, stats
+    from appmotif.taxonomy import InvalidTaxonomyError
+
+    for name in ("apps", "genre_taxonomy", "keyword_rules", "driver_profiles"):
+        table = spark.read.parquet(f"{small_dir}/{name}.parquet")
+        if name == "genre_taxonomy":  # made up for the test: a misspelt driver
+            table = table.replace("Escape", "Escpe", "motivational_driver")
+        table.write.parquet(f"{scratch}/{name}.parquet")
+    with pytest.raises(InvalidTaxonomyError):
+        stats.driver_distribution(spark, scratch)
+    assert not all(r.ok for r in catalog.taxonomy_validate(spark, scratch).collect())

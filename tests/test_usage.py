@@ -111,3 +111,25 @@ def test_approximate_users_and_quantiles_within_bounds(spark, mid_dir):
             target = math.ceil(qq * n)
             ranks = [i + 1 for i, x in enumerate(v) if x == r[name]]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n
+
+
+def test_quantiles_are_group_values_of_the_exact_rank(spark):
+    # Made-up telemetry: one app with 1,000 intervals, another driver with a single one.
+    rows = [(i, "chat", Decimal(i % 250)) for i in range(1000)] + [(5000, "game", Decimal("7.25"))]
+    events = spark.createDataFrame(rows, "event_id long, OriginalID string, active_seconds decimal(12,2)")
+    got = {r.motivational_driver: tuple(r)[1:] for r in U.active_time_quantiles(events, _classified(spark)).collect()}
+    assert got["Connection"] == (1000, Decimal("124.00"), Decimal("224.00"), Decimal("247.00"))
+    assert got["Escape"] == (1, *[Decimal("7.25")] * 3)
+
+
+def test_plans_read_only_needed_columns(spark, small_dir):
+    from appmotif.plans import stats, usage
+
+    def scans(df, table):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        return [line for line in plan.splitlines() if "FileScan" in line and table in line]
+
+    scan, = scans(usage.attention_gap(spark, small_dir), "app_usage")
+    assert "user_id" not in scan and "ingested_at" not in scan
+    scan, = scans(stats.driver_distribution(spark, small_dir), "apps.parquet")
+    assert "title" in scan and "genre" in scan and "reviews" not in scan and "categories" not in scan
