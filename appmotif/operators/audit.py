@@ -10,12 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from appmotif import taxonomy as tx
 from appmotif.functions import verdict as V
 from appmotif.functions.text import none_text
-from appmotif.operators.inference import ReplyStore, call_backend, latest_by_key
+from appmotif.operators.inference import ReplyStore, latest_by_key, store_answers
 
 
 def audit_prompt(title: Column, genre: Column, app_id: Column, klass: Column,
@@ -68,8 +67,7 @@ def generate_replies(prompts: DataFrame, recorded: DataFrame, store: ReplyStore
     known = known.join(ids, "OriginalID", "left_semi")
     if backend is not None and store is not None:
         missing = prompts.join(known.select("OriginalID"), "OriginalID", "left_anti")
-        fresh = call_backend(missing, backend, "prompt", "value", T.StringType())
-        store.append(fresh)
+        store_answers(missing, backend, "prompt", store)
         known = (recorded.select("OriginalID", F.col("replied_at").alias("answered_at"), "reply")
                  .unionByName(store.read().withColumnRenamed("value", "reply"))
                  .join(ids, "OriginalID", "left_semi"))

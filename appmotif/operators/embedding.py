@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from appmotif.operators.inference import ReplyStore, call_backend, latest_by_key
+from appmotif.operators.inference import ReplyStore, latest_by_key, store_answers
 
 EMBEDDING_DIM = 768
 VECTOR = T.ArrayType(T.FloatType())
@@ -48,15 +48,14 @@ def resume_embeddings(requests: DataFrame, recorded: DataFrame, store: ReplyStor
 
     An app with a non-empty recorded or stored vector is done and keeps it.
     Every other app is sent to the backend once per run; each answer, NULL
-    for a failed call, is appended to the store before it is read, so a
-    stopped run loses at most its unfinished calls and a restart repeats
-    only those, and retries apps whose stored reply is NULL or empty.
+    for a failed call, is stored before it is read.  Answers are stored in
+    batches, so a stopped run loses at most one batch; a restart asks only
+    for the rest, and retries apps whose stored reply is NULL or empty.
     """
     ids = F.broadcast(requests.select("OriginalID"))
     good = valid(_replies(recorded, ids, store).withColumnRenamed("value", "embedding"))
     todo = requests.join(good.select("OriginalID"), "OriginalID", "left_anti")
-    fresh = call_backend(todo, backend, "text", "value", VECTOR, keep_missing=True)
-    store.append(fresh)
+    store_answers(todo, backend, "text", store, keep_missing=True)
     done = latest_by_key(valid(_replies(recorded, ids, store).withColumnRenamed("value", "embedding"))
                          .withColumnRenamed("embedding", "value"),
                          "OriginalID", "value", "answered_at")

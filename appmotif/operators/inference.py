@@ -17,6 +17,9 @@ from __future__ import annotations
 
 import datetime as _dt
 import json
+import logging
+import math
+import time
 import urllib.request
 from concurrent.futures import ThreadPoolExecutor
 
@@ -26,6 +29,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from appmotif.session import checkpoint_dir
+
+log = logging.getLogger(__name__)
+
 MODEL_ERROR_PREFIX = "LLM error: "
 
 
@@ -158,6 +165,25 @@ class ReplyStore:
         replies.select(*self.schema.names).write.mode("append").parquet(self.path)
 
 
+def store_answers(requests: DataFrame, backend, text_col: str, store: ReplyStore,
+                  keep_missing: bool = False, at_once: int = 1000) -> None:
+    """Send every request to the backend and store the answers batch by batch.
+
+    Each batch of about ``at_once`` requests is one write.  A run that stops
+    keeps the batches it has finished, so a restart asks only for the rest.
+    """
+    checkpoint_dir(requests.sparkSession)
+    # Fixed before the first write: what is missing must not change with the store.
+    todo = requests.select(store.key, text_col).checkpoint()
+    total, done, began = todo.count(), 0, time.monotonic()
+    batches = math.ceil(total / at_once)
+    for batch in range(batches):
+        part = todo.where(F.pmod(F.xxhash64(store.key), F.lit(batches)) == batch)
+        store.append(call_backend(part, backend, text_col, store.value_col, store.value_type, keep_missing=keep_missing))
+        done += part.count()
+        log.info("%d of %d requests answered, %.1f a second", done, total, done / max(time.monotonic() - began, 1e-9))
+
+
 def latest_by_key(df: DataFrame, key: str, value: str, at: str) -> DataFrame:
     """Per key, the value with the latest ``at`` (equal times: smallest value)."""
     micros = F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', {at})")

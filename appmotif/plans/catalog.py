@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from appmotif import schemas
-from appmotif import taxonomy as tx
 from appmotif.functions.installs import installs_lenient, installs_strict
 from appmotif.functions.text import match_lower, match_raw
 from appmotif.operators import classify as cl

@@ -16,6 +16,7 @@ from appmotif.plans import reference_sql as R
 from appmotif.plans.inputs import Inputs
 from appmotif.plans.stats import TOP_INSTALLED_N
 from appmotif.session import checkpoint_dir, job_dir
+from appmotif.taxonomy import FALLBACK_METHOD
 
 PCA_K = 10
 PERPLEXITY = 30.0
@@ -158,16 +159,38 @@ def layout_quality(spark: SparkSession, tables_dir: str, k: int = SIMILAR_K) ->
     return tsne.neighbourhood_quality(coords, pca, drivers, k)
 
 
+def _usable_vectors(inp: Inputs) -> DataFrame:
+    """Stored vectors of full length, all finite and not all zero."""
+    return inp.vectors.where((F.size("embedding") == E.EMBEDDING_DIM) & ~E.non_finite(F.col("embedding"))
+                             & F.exists("embedding", lambda x: x != 0))
+
+
 def similar_apps(spark: SparkSession, tables_dir: str, k: int = SIMILAR_K) -> DataFrame:
     """For every embedded app, its most similar apps by cosine similarity."""
-    v = Inputs(spark, tables_dir).vectors
-    usable = v.where((F.size("embedding") == E.EMBEDDING_DIM) & ~E.non_finite(F.col("embedding"))
-                     & F.exists("embedding", lambda x: x != 0))
-    nn = N.exact_knn(usable, "OriginalID", "embedding", k, metric="cosine")
+    nn = N.exact_knn(_usable_vectors(Inputs(spark, tables_dir)), "OriginalID", "embedding", k, metric="cosine")
     return nn.select(F.col("_id").alias("OriginalID"), F.col("_rank").cast("int").alias("rank"),
                      F.col("_nid").alias("similar_id"), F.col("_score").alias("cosine"))
 
 
+def fallback_label_suggestions(spark: SparkSession, tables_dir: str, k: int = SIMILAR_K) -> DataFrame:
+    """A driver for each embedded app that no rule labelled, voted by the most similar labelled apps."""
+    inp = Inputs(spark, tables_dir)
+    checkpoint_dir(spark)
+    apps = (_usable_vectors(inp).select("OriginalID", "embedding")
+            .join(inp.classified_apps.drop("src_order"), "OriginalID").checkpoint())
+    labelled = apps.where(F.col("classification_method") != FALLBACK_METHOD)
+    nearest = N.nearest_among(apps.where(F.col("classification_method") == FALLBACK_METHOD), labelled,
+                              "OriginalID", "embedding", k, metric="cosine")
+    votes = (nearest.join(labelled.select(F.col("OriginalID").alias("_nid"), "motivational_driver"), "_nid")
+             .groupBy("_id", "motivational_driver")
+             .agg(F.count(F.lit(1)).cast("int").alias("n"), F.min(F.struct("_rank", "_nid", "_score")).alias("best")))
+    # Most votes first; of equal ones the driver whose best app ranks first.
+    return votes.groupBy("_id").agg(
+        F.max(F.struct("n", (-F.col("best._rank")).alias("r"), "motivational_driver")).alias("top"), F.min("best").alias("best")).select(
+        F.col("_id").alias("OriginalID"), F.col("top.motivational_driver").alias("suggested_driver"),
+        F.col("top.n").alias("n_votes"), F.col("best._nid").alias("nearest_id"), F.col("best._score").alias("nearest_cosine"))
+
+
 def embed_resume(spark: SparkSession, tables_dir: str, backend=None) -> DataFrame:
     """Restartable embedding of the most-installed apps, reusing stored replies."""
     inp = Inputs(spark, tables_dir)
@@ -204,3 +227,18 @@ def approx_knn_graph(spark: SparkSession, tables_dir: str, k: int = KNN_K) -> Da
     nn = N.approx_knn(pca, "OriginalID", "pca", k)
     return nn.select(F.col("_id").alias("OriginalID"), F.col("_nid").alias("neighbor_id"),
                      F.col("_rank").cast("int").alias("rank"), F.col("_score").alias("distance"))
+
+
+FALLBACK_LABEL_SUGGESTIONS_SQL = f"""
+WITH {R.LABELLED},
+v AS (SELECT l.OriginalID, l.motivational_driver, l.classification_method = 'default_fallback' AS open, CAST(a.embedding AS DOUBLE[]) AS e
+      FROM labelled l JOIN app_vectors a ON a.OriginalID = l.OriginalID
+      WHERE len(a.embedding) = {E.EMBEDDING_DIM} AND list_bool_and(list_transform(a.embedding, lambda x: x IS NOT NULL AND isfinite(x)))
+        AND list_bool_or(list_transform(a.embedding, lambda x: x <> 0))),
+pairs AS (SELECT q.OriginalID, p.OriginalID AS other, p.motivational_driver AS driver, list_cosine_similarity(q.e, p.e) AS cosine
+          FROM v q JOIN v p ON q.open AND NOT p.open),
+near AS (SELECT *, row_number() OVER (PARTITION BY OriginalID ORDER BY cosine DESC, other) AS rk FROM pairs QUALIFY rk <= {SIMILAR_K}),
+votes AS (SELECT OriginalID, driver, count(*) AS n, min(rk) AS best FROM near GROUP BY 1, 2),
+top AS (SELECT OriginalID, driver, n FROM votes QUALIFY row_number() OVER (PARTITION BY OriginalID ORDER BY n DESC, best) = 1)
+SELECT t.OriginalID, t.driver AS suggested_driver, CAST(t.n AS INTEGER) AS n_votes, r.other AS nearest_id, r.cosine AS nearest_cosine
+FROM top t JOIN near r ON r.OriginalID = t.OriginalID AND r.rk = 1"""

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from appmotif import schemas
 from appmotif.operators import embedding as E
 from appmotif.operators import explore as X
-from appmotif.operators import quality, tsne, upsert
+from appmotif.operators import tsne, upsert
 from appmotif.operators.inference import ReplyStore
 from appmotif.operators.projection import pca_reduce
 from appmotif.plans import audit as audit_plans

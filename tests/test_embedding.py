@@ -41,3 +41,29 @@ def test_stored_replies_keep_failures_in_their_row(spark):
     got = {r["OriginalID"]: r["embedding"] for r in E.stored_replies(requests, recorded).collect()}
     assert got == {"a": [], "b": None, None: None}
     assert E.valid(E.stored_replies(requests, recorded)).count() == 0
+
+
+def test_a_stopped_run_keeps_its_finished_batches(spark, scratch):
+    import pytest
+
+    from appmotif.operators.inference import store_answers
+
+    class StopsAtThirdBatch(ReplyStore):
+        written = 0
+
+        def append(self, replies):
+            self.written += 1
+            if self.written == 3:
+                raise RuntimeError("stopped")
+            super().append(replies)
+
+    requests = spark.createDataFrame([(f"app{i}", "text") for i in range(60)], "OriginalID string, text string")
+    backend, path = CallableBackend(lambda text: [1.0]), f"{scratch}/store"
+    with pytest.raises(RuntimeError):
+        store_answers(requests, backend, "text", StopsAtThirdBatch(spark, path, "value", E.VECTOR), at_once=15)
+    store = ReplyStore(spark, path, "value", E.VECTOR)
+    before = store.read().count()
+    assert 0 < before < 60
+    recorded = spark.createDataFrame([], "OriginalID string, embedded_at timestamp_ntz, embedding array<float>")
+    assert E.resume_embeddings(requests, recorded, store, backend).where("embedding IS NOT NULL").count() == 60
+    assert store.read().count() == 60
