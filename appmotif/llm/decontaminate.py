@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from appmotif.llm.words import ALPHANUMERIC, Words, ragged, slices, split_words, window_hashes
+from appmotif.llm.words import ALPHANUMERIC, Words, slices, split_words, window_hashes
 from appmotif.session import ship_package
 
 #: Words that stand for a unit of measure after a quantity.
