@@ -159,8 +159,10 @@ def extract_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url
     spark = pages.sparkSession
     ship_package(spark)
     own = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("text"))
-    labelled = (own.where(F.col("text").rlike("(?i)<(article|main)[\\s>]"))
-                .orderBy(F.xxhash64("id"), "id").limit(LABELLED).select("text").collect())
+    # Ids are chosen first, so that only the chosen pages leave their tasks.
+    chosen = (own.where(F.col("text").rlike("(?i)<(article|main)[\\s>]")).select("id")
+              .orderBy(F.xxhash64("id"), "id").limit(LABELLED))
+    labelled = own.join(F.broadcast(chosen), "id", "left_semi").dropDuplicates(["id"]).select("text").collect()
     weights = fit_weights([row.text for row in labelled])
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
