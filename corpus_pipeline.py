@@ -16,13 +16,14 @@ from appmotif.llm.decontaminate import drop_leaks
 from appmotif.llm.lines import drop_repeated_lines
 from appmotif.llm.near import keep_one_of_each
 from appmotif.llm.pieces import encode_texts
-from appmotif.llm.quality import keep_good, trusted_documents
+from appmotif.llm.quality import held_out_documents, keep_good, trusted_documents
 from appmotif.session import checkpoint_dir
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return keep_good(docs, trusted_documents(spark.read.parquet(f"{tables_dir}/labels.parquet")))
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
+    return keep_good(docs, trusted_documents(labels), held_out=held_out_documents(labels))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

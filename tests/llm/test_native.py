@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from appmotif.llm.lines import document_lines, drop_repeated_lines
-from appmotif.llm.quality import document_quality, keep_good, measure_quality
+from appmotif.llm.quality import best_threshold, document_quality, keep_good, measure_quality
 from brute import words
 
 
@@ -61,14 +61,22 @@ def test_quality_counts(spark, small_dir, documents):
     assert {k: tuple(r)[1:7] for k, r in rows.items()} == {k: base_counts(t) for k, t in documents.items()}
 
 
-def test_quality_agrees_with_labels(spark, mid_dir):
-    labels = spark.read.parquet(os.path.join(mid_dir, "labels.parquet"))
-    judged = document_quality(spark, mid_dir).join(labels, "doc_id").where("not base_failed")
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_quality_agrees_with_labels(spark, data_root, size):
+    tables = os.path.join(data_root, size)
+    labels = spark.read.parquet(os.path.join(tables, "labels.parquet"))
+    judged = document_quality(spark, tables).join(labels, "doc_id").where("not base_failed")
     row = judged.agg(F.avg(F.when(F.col("quality") == 1, F.col("kept").cast("int"))).alias("good"),
                      F.avg(F.when(F.col("quality") == 0, F.col("kept").cast("int"))).alias("bad")).first()
     assert row.good > 0.99 and row.bad < 0.1
 
 
+def test_threshold_parts_good_from_bad():
+    assert best_threshold([(0.1, 5, 0), (-0.3, 0, 4), (-0.1, 6, 0)]) == pytest.approx(-0.2)
+    assert best_threshold([(0.1, 90, 1), (-0.1, 9, 0), (-0.2, 1, 8)]) == pytest.approx(-0.15)
+    assert best_threshold([(0.1, 5, 0)]) is None and best_threshold([]) is None
+
+
 def test_line_runs(spark, small_dir, documents):
     texts = {1: None, 2: "", 3: "a\nb\nc\nd", 4: "x\n a\n\nb \nc\ny", 5: "a\nb\nz", 6: "r\nr\nr\nr\nr\nr", 7: "b\nc\ny",
              8: "\n".join(map(str, range(30000))), 9: "q\n" + "\n".join(map(str, range(100, 20000))), 10: "a\nb\nc\nd"}
