@@ -1,11 +1,12 @@
 """Removal of repeated runs of lines, with a suffix array over line ids.
 
-All texts together are one sequence of line ids.  Its suffixes are ranked by prefix doubling: sorting
-pairs of ranks ranks the suffixes by twice as many lines.  Suffixes that no other suffix shares those
-lines with can't start a repeated run and leave at once, so the rounds shrink quickly.  Suffixes that
-still share a rank after `min_lines` lines form an interval of the suffix array whose longest common
-prefix is at least that long.  The first suffix of an interval keeps its lines, the others lose theirs;
-neighbouring hits add up to the maximal repeated run.
+All texts together are one sequence of line ids.  Its suffixes are ranked by their first line, then by
+one line more per round: pairs of ranks of neighbouring suffixes rank them by both.  Suffixes that no
+other suffix shares those lines with can't start a repeated run and leave at once, so the rounds shrink
+quickly.  Suffixes that share a rank form an interval of the suffix array whose longest common prefix is
+at least that long.  Where that is `min_lines` lines, or fewer lines that hold `min_words` words, the
+first suffix of the interval keeps its lines and the others lose theirs; neighbouring hits add up to the
+maximal repeated run.  So long repeated paragraphs go, and short common lines stay.
 
 Only DataFrame operations are used.  Each round's ranks are written to the checkpoint folder, so a lost
 executor can't renumber them.
@@ -16,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from appmotif.llm.quality import let
+from appmotif.llm.quality import let, words_of
 from appmotif.session import checkpoint_dir
 
 _SPACE = " \t\u000b\f\r"
@@ -38,45 +39,54 @@ def _ranked(suffixes: DataFrame, keys: list[str]) -> DataFrame:
               .select(*[F.col(k).alias(f"_{k}") for k in keys], "first", F.monotonically_increasing_id().alias("rank"))
               .checkpoint())
     matching = [suffixes[k] == shared[f"_{k}"] for k in keys]
-    return suffixes.join(shared, matching).select("id", "pos", shared["rank"], shared["first"]).checkpoint()
+    return suffixes.join(shared, matching).select("id", "pos", "line_words", "words", shared["rank"], shared["first"]).checkpoint()
 
 
-def repeated_lines(docs: DataFrame, min_lines: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Where later copies of repeated runs of at least `min_lines` lines start: id, pos.
+def repeated_lines(docs: DataFrame, min_lines: int = 3, id_col: str = "doc_id", text_col: str = "text",
+                   min_words: int = 50) -> DataFrame:
+    """Where later copies of repeated runs start, and their number of lines: id, pos, size.
 
-    Lines are compared without the white space around them; blank lines don't count, and `pos` numbers
-    the others from 0 within each text.
+    Runs have `min_lines` lines, or fewer that hold at least `min_words` words.  Lines are compared without
+    the white space around them; blank lines don't count, and `pos` numbers the others from 0 within each text.
     """
     checkpoint_dir(docs.sparkSession)
     lines = F.filter(F.transform(F.split(text_col, "\n"), _bare), lambda line: line != "")
-    suffixes = (docs.select(F.col(id_col).alias("id"), F.posexplode(F.transform(lines, lambda x: F.xxhash64(x))).alias("pos", "line")))
-    suffixes, known = _ranked(suffixes, ["line"]), 1
-    while known < min_lines:
-        step = min(known, min_lines - known)
-        after = suffixes.select(F.col("id").alias("_id"), (F.col("pos") - step).alias("_pos"), F.col("rank").alias("after"))
-        pairs = (suffixes.join(after, (F.col("id") == F.col("_id")) & (F.col("pos") == F.col("_pos")))
-                 .select("id", "pos", F.col("rank").alias("before"), "after"))
-        suffixes, known = _ranked(pairs, ["before", "after"]), known + step
-    return suffixes.where(F.struct("id", "pos") != F.col("first")).select("id", "pos")
-
-
-def drop_repeated_lines(docs: DataFrame, min_lines: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    hashed = F.transform(lines, lambda x: F.struct(F.xxhash64(x).alias("line"), F.size(words_of(x)).alias("words")))
+    suffixes = (docs.select(F.col(id_col).alias("id"), F.posexplode(hashed).alias("pos", "x"))
+                .select("id", "pos", "x.line", F.col("x.words").alias("line_words"), "x.words"))
+    suffixes, found = _ranked(suffixes, ["line"]), None
+    for size in range(1, min_lines + 1):
+        if size > 1:
+            after = suffixes.select(F.col("id").alias("_id"), (F.col("pos") - 1).alias("_pos"), F.col("rank").alias("after"),
+                                    F.col("words").alias("_words"))
+            pairs = (suffixes.join(after, (F.col("id") == F.col("_id")) & (F.col("pos") == F.col("_pos")))
+                     .select("id", "pos", "line_words", (F.col("line_words") + F.col("_words")).alias("words"),
+                             F.col("rank").alias("before"), "after"))
+            suffixes = _ranked(pairs, ["before", "after"])
+        later = suffixes.where(F.struct("id", "pos") != F.col("first"))
+        hits = (later if size == min_lines else later.where(F.col("words") >= min_words)).select("id", "pos", F.lit(size).alias("size"))
+        found = hits if found is None else found.unionByName(hits)
+    return found
+
+
+def drop_repeated_lines(docs: DataFrame, min_lines: int = 3, id_col: str = "doc_id", text_col: str = "text",
+                        min_words: int = 50) -> DataFrame:
     """All rows and columns of `docs`, with later copies of repeated line runs cut out of the text.
 
-    A run is at least `min_lines` consecutive lines, blank ones not counted, that occur elsewhere in any
-    text; the copy in the smallest id (and, within a text, the first) stays.  Other texts, null and empty
-    ones too, stay as they are.  A text that was one repeated run becomes empty.  Ids must be unique;
-    rows that repeat an id count as one text.
+    A run is at least `min_lines` consecutive lines, or fewer that hold at least `min_words` words, that
+    occur elsewhere in any text; blank lines aren't counted.  The copy in the smallest id (and, within a
+    text, the first) stays.  Other texts, null and empty ones too, stay as they are.  A text that was one
+    repeated run becomes empty.  Ids must be unique; rows that repeat an id count as one text.
     """
-    starts = (repeated_lines(docs, min_lines, id_col, text_col)
-              .groupBy("id").agg(F.collect_set("pos").alias("_starts")).withColumnRenamed("id", "_id"))
+    starts = (repeated_lines(docs, min_lines, id_col, text_col, min_words)
+              .groupBy("id").agg(F.collect_set(F.struct("pos", "size")).alias("_starts")).withColumnRenamed("id", "_id"))
     lines = F.split(text_col, "\n")
     everything = lambda x: F.sequence(F.lit(0), F.size(x) - 1)
 
     def cut(split: Column) -> Column:
         """Join the lines whose number among those with text isn't in a later copy."""
         filled = F.filter(everything(split), lambda i: _bare(split[i]) != "")
-        lost = F.array_distinct(F.flatten(F.transform("_starts", lambda p: F.sequence(p, p + min_lines - 1))))
+        lost = F.array_distinct(F.flatten(F.transform("_starts", lambda p: F.sequence(p["pos"], p["pos"] + p["size"] - 1))))
         return let(filled, lambda at: F.array_join(F.transform(
             F.array_except(everything(split), F.transform(lost, lambda p: at[p])), lambda i: split[i]), "\n"))
 

@@ -20,18 +20,19 @@ def base_counts(text):
             len(lines) - len(set(lines)), len(repeated), failed)
 
 
-def without_later_runs(texts, size):
+def without_later_runs(texts, size, min_words=50):
     """texts by id, in the order of the ids."""
     seen, lost = set(), {key: set() for key in texts}
     for key in sorted(texts):
         split = [line.strip(" \t\v\f\r") for line in (texts[key] or "").split("\n")]
         filled = [i for i, line in enumerate(split) if line]
         lines = [split[i] for i in filled]
-        for p in range(len(lines) - size + 1):
-            window = tuple(lines[p : p + size])
-            if window in seen:
-                lost[key].update(filled[p : p + size])
-            seen.add(window)
+        for n in range(1, size + 1):
+            for p in range(len(lines) - n + 1):
+                window = tuple(lines[p : p + n])
+                if window in seen and (n == size or len(words(" ".join(window))) >= min_words):
+                    lost[key].update(filled[p : p + n])
+                seen.add(window)
     return {key: text if text is None else "\n".join(x for i, x in enumerate(text.split("\n")) if i not in lost[key])
             for key, text in texts.items()}
 
@@ -92,3 +93,11 @@ def test_line_runs(spark, small_dir, documents):
     assert twice.count() == 2
     got = {r.doc_id: r.text for r in document_lines(spark, small_dir).collect()}
     assert got == without_later_runs(documents, 3)
+
+
+def test_long_runs_of_few_lines(spark):
+    long, half = " ".join(f"w{i}" for i in range(50)), " ".join(f"v{i}" for i in range(25))
+    texts = {1: f"a\n{long}\nb", 2: f"c\n {long}\nd", 3: f"{half}\n\n{half} x\ne", 4: f"f\n{half}\n{half} x", 5: f"{half}\ng\na"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()}
+    assert got == texts | {2: "c\nd", 4: "f"} == without_later_runs(texts, 3)
