@@ -5,7 +5,7 @@ was copied with other names and quantities still has the template of the origina
 template words are hashed and joined with those of the benchmark.  Hits are collected per document,
 benchmark item and diagonal; along a diagonal each value of a placeholder in the item must stand for
 one value in the document, otherwise the match is chance.  A document is contaminated by an item when
-consistent diagonals hold enough of the item's windows.
+consistent diagonals hold enough of the item's windows, or when one holds a long run of its very words.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from appmotif.llm.words import ALPHANUMERIC, Words, slices, split_words, window_hashes
@@ -30,6 +30,8 @@ UNITS = ("mm cm m km inch inches foot feet yard yards mile miles mg g kg ton ton
 WINDOW = 5
 #: A window with fewer plain words than this is all placeholders and says nothing.
 _PLAIN = 3
+#: Consecutive words of an item that count as a leak, whatever share of the item they are.
+VERBATIM = 13
 #: Benchmark windows sent to the tasks at once; a larger benchmark is matched in several blocks.
 BLOCK = 500_000
 
@@ -101,13 +103,27 @@ def _finder(wanted) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBa
     return find
 
 
+def _longest_run(starts: Column) -> Column:
+    """Most consecutive words that windows with these start positions cover."""
+    number = lambda n: F.lit(n).cast("long")
+
+    def add(seen: Column, at: Column) -> Column:
+        start = F.when(at <= seen["to"], seen["start"]).otherwise(at)
+        return F.struct(start.alias("start"), (at + WINDOW).alias("to"), F.greatest(seen["most"], at + WINDOW - start).alias("most"))
+
+    nothing = F.struct(number(0).alias("start"), number(-1).alias("to"), number(0).alias("most"))
+    return F.aggregate(F.array_sort(starts), nothing, add, lambda seen: seen["most"])
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                item_col: str = "item_id", item_text_col: str = "text", coverage: float = 0.8) -> DataFrame:
     """Benchmark items that documents hold, verbatim or with other names, numbers and units.
 
     Returns one row per contaminated document and item: the document's id, the item's id, covered (the
-    share of the item's distinct template windows found, at least `coverage`), first_word (where the
-    first hit stands, in words from 0) and renamed (placeholder values that differ from the item's).
+    share of the item's distinct template windows found), first_word (where the first hit stands, in words
+    from 0), renamed (placeholder values that differ from the item's) and verbatim (the longest run of the
+    item's very words; stretches of mostly names and numbers interrupt it).  Either covered is at least
+    `coverage` or verbatim at least VERBATIM.
 
     Null and empty texts match nothing, nor do items without a usable window (under five words, or
     mostly names and numbers).  Rows that repeat an id count as one text.  Other columns play no part.
@@ -130,20 +146,22 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
                  .join(part, "template"))
         hits = found if hits is None else hits.unionByName(found)
     pairs = F.zip_with("slots", "words", lambda s, w: F.when(s.isNotNull(), F.struct(s.alias("s"), w.alias("w"))))
+    same = F.forall(F.zip_with("slots", "words", lambda s, w: s.isNull() | (s == w)), lambda x: x)
     diagonals = (hits.groupBy("id", "item", (F.col("pos") - F.col("item_pos")).alias("diagonal"))
                  .agg(F.collect_set("template").alias("templates"), F.min("pos").alias("first"),
+                      _longest_run(F.collect_set(F.when(same, F.col("pos")))).alias("verbatim"),
                       F.array_compact(F.array_distinct(F.flatten(F.collect_set(pairs)))).alias("pairs")))
     # Repeated values must keep their counterpart; one in ten may be a slip.
     values = F.size(F.array_distinct(F.transform("pairs", lambda p: p["s"])))
-    return (diagonals.where(F.size("pairs") <= 1.1 * values)
+    return (diagonals.where((F.size("pairs") <= 1.1 * values) | (F.col("verbatim") >= VERBATIM))
             .groupBy("id", "item")
             .agg(F.size(F.array_distinct(F.flatten(F.collect_list("templates")))).alias("found"),
-                 F.min("first").alias("first_word"),
+                 F.min("first").alias("first_word"), F.max("verbatim").alias("verbatim"),
                  F.sum(F.size(F.filter("pairs", lambda p: p["s"] != p["w"]))).alias("renamed"))
             .join(F.broadcast(sizes) if blocks == 1 else sizes, "item")
             .select(F.col("id").alias(id_col), F.col("item").alias(item_col),
-                    (F.col("found") / F.col("size")).alias("covered"), "first_word", "renamed")
-            .where(F.col("covered") >= coverage))
+                    (F.col("found") / F.col("size")).alias("covered"), "first_word", "renamed", "verbatim")
+            .where((F.col("covered") >= coverage) | (F.col("verbatim") >= VERBATIM)))
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -32,3 +32,11 @@ def test_documents(spark, small_dir):
     whole = {(r.doc_id, i) for r in read("documents.parquet") for i, text in items.items() if text in (r.text or "")}
     found = {(r.doc_id, r.item_id) for r in document_leaks(spark, small_dir).collect()}
     assert whole and whole <= found and len(found) <= len(whole) + 2
+
+
+def test_long_verbatim_part(spark):
+    # Made up for the test: an item of 57 words, and parts of it.
+    item = [f"word{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(57)]
+    docs = spark.createDataFrame([(1, "before " + " ".join(item[10:50]) + " after"), (2, " ".join(item[:12]))], "doc_id long, text string")
+    items = spark.createDataFrame([(10, " ".join(item))], "item_id long, text string")
+    assert [(r.doc_id, r.verbatim) for r in find_leaks(docs, items).collect()] == [(1, 40)]
