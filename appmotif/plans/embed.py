@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from appmotif.plans.stats import TOP_INSTALLED_N
 from appmotif.session import checkpoint_dir, job_dir
 from appmotif.taxonomy import FALLBACK_METHOD
 
+log = logging.getLogger(__name__)
+
 PCA_K = 10
 PERPLEXITY = 30.0
 KNN_K = int(3 * PERPLEXITY)
@@ -128,16 +132,18 @@ def tsne_affinities(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _reduced_and_layout(inp: Inputs, max_iter: int = TSNE_ITER):
+    """The reduced vectors, their affinities and the layout."""
     pca, n, aff = _affinities(inp)
+    aff = aff.checkpoint()
     if n < 3:
         empty = "OriginalID string, embedding_x double, embedding_y double"
-        return pca, inp.spark.createDataFrame([], empty)
-    return pca, tsne.layout(tsne.start_positions(pca), aff.checkpoint(), max_iter=max_iter)
+        return pca, aff, inp.spark.createDataFrame([], empty)
+    return pca, aff, tsne.layout(tsne.start_positions(pca), aff, max_iter=max_iter)
 
 
 def tsne_coordinates(inp: Inputs, max_iter: int = TSNE_ITER) -> DataFrame:
     """2-D t-SNE positions of the embedded apps (NULL-free; empty below three apps)."""
-    return _reduced_and_layout(inp, max_iter)[1]
+    return _reduced_and_layout(inp, max_iter)[2]
 
 
 def tsne_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -154,11 +160,31 @@ def layout_quality(spark: SparkSession, tables_dir: str, k: int = SIMILAR_K) ->
     local structure survives the projection.
     """
     inp = Inputs(spark, tables_dir)
-    pca, coords = _reduced_and_layout(inp)
+    pca, _, coords = _reduced_and_layout(inp)
     drivers = inp.classified_apps.select("OriginalID", "motivational_driver")
     return tsne.neighbourhood_quality(coords, pca, drivers, k)
 
 
+def tsne_quality(spark: SparkSession, tables_dir: str, max_iter: int = TSNE_ITER) -> DataFrame:
+    """Each mapped app's position and part of the layout's KL divergence.
+
+    The total is logged and added to the history of runs (``tsne_history``), so that it shows whether the
+    optimiser still converges as the catalog grows.
+    """
+    _, edges, coords = _reduced_and_layout(Inputs(spark, tables_dir), max_iter)
+    parts = tsne.divergence(coords, edges).checkpoint()
+    run = parts.agg(F.current_timestamp().alias("finished_at"), F.count(F.lit(1)).alias("n_apps"),
+                    F.coalesce(F.sum("kl"), F.lit(0.0)).alias("kl")).checkpoint()
+    run.write.mode("append").parquet(job_dir(spark, tables_dir, "tsne_history"))
+    log.info("KL divergence of the layout: %s", run.first()["kl"])
+    return parts
+
+
+def tsne_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each run of ``tsne_quality`` ended, its apps and its KL divergence."""
+    return spark.read.schema("finished_at timestamp, n_apps long, kl double").parquet(job_dir(spark, tables_dir, "tsne_history"))
+
+
 def _usable_vectors(inp: Inputs) -> DataFrame:
     """Stored vectors of full length, all finite and not all zero."""
     return inp.vectors.where((F.size("embedding") == E.EMBEDDING_DIM) & ~E.non_finite(F.col("embedding"))

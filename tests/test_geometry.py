@@ -1,9 +1,12 @@
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
+from appmotif.operators import farfield
 from appmotif.operators import neighbors as N
 from appmotif.operators import tsne
 from appmotif.operators.projection import pca_reduce
+from appmotif.plans import embed
 
 
 def _points(spark, X, ids=None):
@@ -178,3 +181,78 @@ def test_approximate_search_on_unclustered_points(spark):
         found.setdefault(r[0], set()).add(r[1])
     recall = [len(found[ids[i]] & {ids[j] for j in _nearest(X, i, 90)}) / 90 for i in range(0, len(X), 50)]
     assert np.mean(recall) >= 0.9
+
+
+def _blobs(spark, per_blob=60):
+    """Clustered points with their affinities and start positions."""
+    rng = np.random.default_rng(5)
+    X = np.vstack([c + rng.normal(size=(per_blob, 5)) for c in rng.normal(scale=8, size=(3, 5))])
+    ids = [f"p{i:04d}" for i in range(len(X))]
+    knn = N.exact_knn(_points(spark, X, ids), "OriginalID", "v", 30).select(
+        F.col("_id").alias("OriginalID"), F.col("_nid").alias("neighbor_id"), F.col("_score").alias("distance"))
+    start = spark.createDataFrame([(i, float(x[0]) * 1e-4, float(x[1]) * 1e-4) for i, x in zip(ids, X)],
+                                  "OriginalID string, x0 double, y0 double")
+    return start, tsne.affinities(knn, len(X), 10.0).checkpoint()
+
+
+def _exact_divergence(rows, edges):
+    at = {r["OriginalID"]: np.array([r["embedding_x"], r["embedding_y"]]) for r in rows}
+    Y = np.array(list(at.values()))
+    total = (1 / (1 + ((Y[:, None] - Y[None]) ** 2).sum(axis=2))).sum() - len(Y)
+    kl = dict.fromkeys(at, 0.0)
+    for i, j, p in edges:
+        kl[i] += p * np.log(p * total * (1 + ((at[i] - at[j]) ** 2).sum()))
+    return kl
+
+
+def test_layout_in_groups_is_repeatable_and_close_to_one_group(spark):
+    start, edges = _blobs(spark)
+    pairs = [tuple(r) for r in edges.select("OriginalID", "neighbor_id", "p").collect()]
+    settings = {"max_iter": 120, "exaggeration_iter": 60}
+    one = tsne.layout(start, edges, **settings).collect()
+    several = tsne.layout(start, edges, **settings, group_points=100).collect()
+    assert sum(_exact_divergence(several, pairs).values()) < 1.3 * sum(_exact_divergence(one, pairs).values()) + 0.05
+    few = {"max_iter": 20, "exaggeration_iter": 20, "group_points": 100}
+    first, again = (sorted(map(tuple, tsne.layout(start.repartition(n), edges.repartition(n), **few).collect())) for n in (1, 5))
+    assert [r[0] for r in first] == [r[0] for r in again]
+    assert np.allclose([r[1:] for r in first], [r[1:] for r in again], rtol=1e-6, atol=1e-9)
+
+
+def test_divergence_matches_all_pairs(spark):
+    start, edges = _blobs(spark, 20)
+    rng = np.random.default_rng(6)
+    coords = spark.createDataFrame([(r["OriginalID"], *map(float, rng.normal(scale=15, size=2))) for r in start.collect()],
+                                   "OriginalID string, embedding_x double, embedding_y double").checkpoint()
+    want = _exact_divergence(coords.collect(), [tuple(r) for r in edges.select("OriginalID", "neighbor_id", "p").collect()])
+    got = {r["OriginalID"]: r["kl"] for r in tsne.divergence(coords, edges).collect()}
+    assert got.keys() == want.keys() and all(abs(got[i] - want[i]) < 1e-5 for i in want)
+    assert tsne.divergence(coords.limit(0), edges).count() == 0
+
+
+def test_lattice_converges_to_all_pairs():
+    rng = np.random.default_rng(8)
+    everyone = rng.normal(scale=6, size=(900, 2))
+    moved = everyone[:300] + rng.normal(scale=9, size=(300, 2))  # some leave the first lattice
+    now = np.vstack([moved, everyone[300:]])
+    d = moved[:, None] - now[None]
+    w = 1 / (1 + (d ** 2).sum(axis=2))
+    exact = ((w ** 2)[:, :, None] * d).sum(axis=1)
+    every = (1 / (1 + ((now[:, None] - now[None]) ** 2).sum(axis=2))).sum() - len(now)
+    errors = []
+    for width in (2.0, 1.0, 0.5):  # finer ones would outgrow the lattice and be widened
+        columns, rows, weights = farfield._spread(everyone, width)
+        nodes = pd.DataFrame({"column": columns.ravel(), "row": rows.ravel(), "charge": weights.ravel()})
+        lattice = farfield.Lattice(nodes.groupby(["column", "row"], as_index=False).sum(), width, everyone[:300])
+        push, total = lattice.push(moved)
+        errors.append((np.abs(push - exact).mean() / np.abs(exact).mean(), abs(total - every) / every))
+    assert all(fine[k] < coarse[k] / 3 for coarse, fine in zip(errors, errors[1:]) for k in (0, 1)), errors
+    assert errors[-1][0] < 0.01 and errors[-1][1] < 1e-3, errors
+    far = np.vstack([moved, [[900.0, -900.0]]])
+    assert np.isfinite(lattice.push(far)[0]).all() and max(lattice.charge.shape) <= 2 * farfield.MOST_NODES
+
+
+def test_layout_runs_are_kept(spark, small_dir):
+    before = embed.tsne_quality(spark, small_dir, max_iter=5)
+    total = before.agg(F.sum("kl")).first()[0]
+    history = embed.tsne_history(spark, small_dir).collect()
+    assert len(history) == 1 and abs(history[0]["kl"] - total) < 1e-9 and history[0]["n_apps"] == before.count() and total >= 0
