@@ -11,6 +11,7 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -71,23 +72,38 @@ def band_hashes(hashes: np.ndarray, counts: np.ndarray, bands: int, rows: int) -
     return out
 
 
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    """The rows, written to the shared folder and read again, so that no plan grows from round to round."""
+    path = f"{folder}/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Connected components of the graph with edges (a, b): id and component, its smallest id.
 
-    In every round each node joins its smallest neighbour and the graph shrinks to the joined nodes.
+    In every round each node joins whichever of itself and its neighbours comes first in an order drawn for
+    that round, and the graph shrinks to the joined nodes.  That halves a chain whatever its ids, so rounds
+    grow with the logarithm of the nodes.
     """
-    edges = edges.where("a != b").distinct().checkpoint()
+    folder = f"{checkpoint_dir(edges.sparkSession)}/components-{uuid.uuid4().hex}"
+    edges = _stored(edges.where("a != b").distinct(), folder)
     found = edges.select(F.explode(F.array("a", "b")).alias("id")).distinct().withColumn("component", F.col("id"))
+    draw = 0
     while not edges.isEmpty():
+        drawn = lambda node: F.struct(F.xxhash64(F.lit(draw), node).alias("order"), F.col(node).alias("node"))
         both = edges.unionAll(edges.select("b", "a"))
-        joined = both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("to")).checkpoint()
-        found = (found.join(joined, F.col("component") == F.col("node"), "left")
-                 .select("id", F.coalesce("to", "component").alias("component")).checkpoint())
+        joined = _stored(both.groupBy("a").agg(F.min(drawn("b")).alias("first"))
+                         .select(F.col("a").alias("node"), F.least(drawn("a"), "first")["node"].alias("to")), folder)
+        found = _stored(found.join(joined, F.col("component") == F.col("node"), "left")
+                        .select("id", F.coalesce("to", "component").alias("component")), folder)
         first = joined.select(F.col("node").alias("a"), F.col("to").alias("to_a"))
         second = joined.select(F.col("node").alias("b"), F.col("to").alias("to_b"))
-        edges = (edges.join(first, "a").join(second, "b").where("to_a != to_b")
-                 .select(F.col("to_a").alias("a"), F.col("to_b").alias("b")).distinct().checkpoint())
-    return found
+        edges = _stored(edges.join(first, "a").join(second, "b").where("to_a != to_b")
+                        .select(F.col("to_a").alias("a"), F.col("to_b").alias("b")).distinct(), folder)
+        draw += 1
+    smallest = found.groupBy("component").agg(F.min("id").alias("smallest"))
+    return found.join(smallest, "component").select("id", F.col("smallest").alias("component"))
 
 
 def similar(column: pa.Array, threshold: float) -> np.ndarray:

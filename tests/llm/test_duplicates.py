@@ -117,3 +117,16 @@ def test_documents(spark, small_dir):
     assert {r.doc_id: tuple(r)[1:] for r in rows} == without_passages(texts)
     rows = near.document_near_duplicates(spark, small_dir).collect()
     assert {r.doc_id: (r.class_id, r.n_links) for r in rows} == classes_and_links(texts)
+
+
+def test_long_chain_of_versions(spark, monkeypatch):
+    """Each text shares enough with the next one only; the ids rise along the chain."""
+    written, stored = [], near._stored
+    monkeypatch.setattr(near, "_stored", lambda rows, folder: written.append(folder) or stored(rows, folder))
+    flow = ["w%d" % i for i in range(5 * 1000 + 60)]
+    texts = {i: " ".join(flow[5 * i : 5 * i + 60]) for i in range(1000)}
+    rows = near.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert len(rows) == 1000 and {r.class_id for r in rows} == {0}
+    assert {r.n_links for r in rows} == {1, 2}
+    for folder in set(written):
+        assert written.count(folder) < 3 * 20
