@@ -248,7 +248,7 @@ def embedding_driver_classifier(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def approx_knn_graph(spark: SparkSession, tables_dir: str, k: int = KNN_K) -> DataFrame:
-    """Approximate nearest-neighbour graph of the reduced vectors (cluster probing)."""
+    """Approximate nearest-neighbour graph of the reduced vectors, from neighbours of neighbours."""
     pca = pca_reduce(spark, tables_dir).checkpoint()
     nn = N.approx_knn(pca, "OriginalID", "pca", k)
     return nn.select(F.col("_id").alias("OriginalID"), F.col("_nid").alias("neighbor_id"),

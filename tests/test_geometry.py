@@ -1,5 +1,6 @@
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from appmotif.operators import farfield
@@ -57,7 +58,7 @@ def test_approx_knn_recall_and_counts(spark):
     X = np.vstack([c + rng.normal(size=(80, 4)) for c in centres])
     df = _points(spark, X)
     k = 10
-    approx = N.approx_knn(df, "OriginalID", "v", k, cell_points=40, block_rows=60).collect()
+    approx = N.approx_knn(df, "OriginalID", "v", k, block_rows=60).collect()
     exact = N.exact_knn(df, "OriginalID", "v", k).collect()
     a = {(r["_id"], r["_nid"]) for r in approx}
     e = {(r["_id"], r["_nid"]) for r in exact}
@@ -172,15 +173,19 @@ def test_equal_points_give_at_most_k_candidates(spark):
         assert N.knn_candidates(points, 5, metric, block_rows=1000).count() == 200 * 5
 
 
-def test_approximate_search_on_unclustered_points(spark):
+@pytest.mark.parametrize("n", [3000, 9000])
+def test_approximate_search_on_unclustered_points(spark, n, monkeypatch):
+    rounds, count = [], N._closest
+    monkeypatch.setattr(N, "_closest", lambda keep: rounds.append(keep) or count(keep))
     rng = np.random.default_rng(9)
-    X = rng.normal(size=(3000, 10))
-    ids = [f"p{i:04d}" for i in range(len(X))]
+    X = rng.normal(size=(n, 10))
+    ids = [f"p{i:05d}" for i in range(len(X))]
     found = {}
     for r in N.approx_knn(_points(spark, X, ids), "OriginalID", "v", 90).select("_id", "_nid").collect():
         found.setdefault(r[0], set()).add(r[1])
     recall = [len(found[ids[i]] & {ids[j] for j in _nearest(X, i, 90)}) / 90 for i in range(0, len(X), 50)]
-    assert np.mean(recall) >= 0.9
+    assert np.mean(recall) >= 0.9 and {len(v) for v in found.values()} == {90}
+    assert len(rounds) <= 8  # a round compares about 46 * 46 pairs per point, whatever their number
 
 
 def _blobs(spark, per_blob=60):
