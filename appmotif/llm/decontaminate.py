@@ -6,6 +6,8 @@ template words are hashed and joined with those of the benchmark.  Hits are coll
 benchmark item and diagonal; along a diagonal each value of a placeholder in the item must stand for
 one value in the document, otherwise the match is chance.  A document is contaminated by an item when
 consistent diagonals hold enough of the item's windows, or when one holds a long run of its very words.
+As capitals tell names from other words, windows of plain lower-cased words are matched beside the
+templates; they find copies in other case.
 """
 
 from __future__ import annotations
@@ -36,6 +38,8 @@ VERBATIM = 13
 BLOCK = 500_000
 
 _NUMBER, _NAME, _UNIT = (np.uint64(x) for x in (1, 2, 3))
+#: Keeps the hashes of lower-cased windows apart from those of templates.
+_LOWERED = np.uint64(0x5851F42D4C957F2D)
 _UNIT_HASHES = np.sort(split_words(pa.array([" ".join(UNITS)]), ALPHANUMERIC).hash)
 
 
@@ -55,11 +59,16 @@ def _templates(words: Words) -> np.ndarray:
     return np.select([number, capital, unit], [_NUMBER, _NAME, _UNIT], words.hash)
 
 
-def _windows(part: pa.RecordBatch) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
-    """Words and templates of a batch, and the positions and template hashes of its usable windows."""
-    words = split_words(part["text"], ALPHANUMERIC)
-    codes = _templates(words)
+def _windows(part: pa.RecordBatch, lowered: bool) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
+    """Words and templates of a batch, and the positions and template hashes of its usable windows.
+
+    With `lowered`, the lower-cased words stand for themselves.
+    """
+    words = split_words(part["text"], ALPHANUMERIC, lower=lowered)
+    codes = words.hash if lowered else _templates(words)
     hashes = window_hashes(codes, WINDOW)
+    if lowered:
+        hashes ^= _LOWERED
     plain = np.concatenate([[0], np.cumsum(codes > _UNIT)])
     at = np.arange(len(hashes))
     owner = words.owner
@@ -67,21 +76,26 @@ def _windows(part: pa.RecordBatch) -> tuple[Words, np.ndarray, np.ndarray, np.nd
     return words, codes, at[usable], hashes[usable]
 
 
-def _rows(part, words, codes, at, hashes, slots: bool) -> pa.RecordBatch:
-    """One row per window: id, position in the text, template hash, and the words, of which `slots` keeps placeholders' only."""
+def _rows(part, lowered: bool, words, codes, at, hashes, slots: bool) -> pa.RecordBatch:
+    """One row per window: id, whether lower-cased, position in the text, template hash, and the words.
+
+    With `slots`, only the words of placeholders are kept; a lower-cased window keeps all.
+    """
     owner, inside = words.owner[at], at[:, None] + np.arange(WINDOW)
     values = words.hash[inside].view(np.int64).ravel()
-    mask = (codes[inside] > _UNIT).ravel() if slots else None
+    mask = (codes[inside] > _UNIT).ravel() if slots and not lowered else None
     values = pa.array(values, pa.int64(), mask=mask)
     lists = pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1, dtype=np.int32) * WINDOW), values)
-    return pa.record_batch([part["id"].take(pa.array(owner)), pa.array(at - words.first[owner], pa.int64()),
-                            pa.array(hashes.view(np.int64)), lists], ["id", "pos", "template", "words"])
+    return pa.record_batch([part["id"].take(pa.array(owner)), pa.array(np.full(len(at), lowered)),
+                            pa.array(at - words.first[owner], pa.int64()), pa.array(hashes.view(np.int64)), lists],
+                           ["id", "lowered", "pos", "template", "words"])
 
 
 def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch):
-            yield _rows(part, *_windows(part), slots=True)
+            for lowered in (False, True):
+                yield _rows(part, lowered, *_windows(part, lowered), slots=True)
 
 
 def _finder(wanted) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -94,11 +108,12 @@ def _finder(wanted) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBa
         bits[known & np.uint64((1 << 24) - 1)] = True
         for batch in batches:
             for part in slices(batch):
-                words, codes, at, hashes = _windows(part)
-                maybe = np.flatnonzero(bits[hashes & np.uint64((1 << 24) - 1)])
-                maybe = maybe[np.isin(hashes[maybe], known)]
-                if len(maybe):
-                    yield _rows(part, words, codes, at[maybe], hashes[maybe], slots=False)
+                for lowered in (False, True):
+                    words, codes, at, hashes = _windows(part, lowered)
+                    maybe = np.flatnonzero(bits[hashes & np.uint64((1 << 24) - 1)])
+                    maybe = maybe[np.isin(hashes[maybe], known)]
+                    if len(maybe):
+                        yield _rows(part, lowered, words, codes, at[maybe], hashes[maybe], slots=False)
 
     return find
 
@@ -122,7 +137,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     Returns one row per contaminated document and item: the document's id, the item's id, covered (the
     share of the item's distinct template windows found), first_word (where the first hit stands, in words
     from 0), renamed (placeholder values that differ from the item's) and verbatim (the longest run of the
-    item's very words; stretches of mostly names and numbers interrupt it).  Either covered is at least
+    item's very words, in any case).  Either covered is at least
     `coverage` or verbatim at least VERBATIM.
 
     Null and empty texts match nothing, nor do items without a usable window (under five words, or
@@ -131,11 +146,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     spark = docs.sparkSession
     ship_package(spark)
     kind, item_kind = dict(docs.dtypes)[id_col], dict(benchmark.dtypes)[item_col]
-    fields = "id {}, pos long, template long, words array<long>"
+    fields = "id {}, lowered boolean, pos long, template long, words array<long>"
     index = (benchmark.select(F.col(item_col).alias("id"), F.col(item_text_col).alias("text"))
              .mapInArrow(_index, fields.format(item_kind))
              .withColumnsRenamed({"id": "item", "pos": "item_pos", "words": "slots"}))
-    sizes = index.groupBy("item").agg(F.count_distinct("template").alias("size"))
+    sizes = index.groupBy("item", "lowered").agg(F.count_distinct("template").alias("size"))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     blocks = max(1, -(-index.count() // BLOCK))
     hits = None
@@ -143,25 +158,27 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
         part = index.where(F.pmod(F.hash("template"), F.lit(blocks)) == block)
         known = part.select("template").distinct().toPandas()["template"].to_numpy(np.int64).view(np.uint64)
         found = (texts.mapInArrow(_finder(spark.sparkContext.broadcast(np.sort(known))), fields.format(kind))
-                 .join(part, "template"))
+                 .join(part.drop("lowered"), "template"))
         hits = found if hits is None else hits.unionByName(found)
     pairs = F.zip_with("slots", "words", lambda s, w: F.when(s.isNotNull(), F.struct(s.alias("s"), w.alias("w"))))
     same = F.forall(F.zip_with("slots", "words", lambda s, w: s.isNull() | (s == w)), lambda x: x)
-    diagonals = (hits.groupBy("id", "item", (F.col("pos") - F.col("item_pos")).alias("diagonal"))
+    diagonals = (hits.groupBy("id", "item", "lowered", (F.col("pos") - F.col("item_pos")).alias("diagonal"))
                  .agg(F.collect_set("template").alias("templates"), F.min("pos").alias("first"),
                       _longest_run(F.collect_set(F.when(same, F.col("pos")))).alias("verbatim"),
                       F.array_compact(F.array_distinct(F.flatten(F.collect_set(pairs)))).alias("pairs")))
     # Repeated values must keep their counterpart; one in ten may be a slip.
     values = F.size(F.array_distinct(F.transform("pairs", lambda p: p["s"])))
     return (diagonals.where((F.size("pairs") <= 1.1 * values) | (F.col("verbatim") >= VERBATIM))
-            .groupBy("id", "item")
+            .groupBy("id", "item", "lowered")
             .agg(F.size(F.array_distinct(F.flatten(F.collect_list("templates")))).alias("found"),
                  F.min("first").alias("first_word"), F.max("verbatim").alias("verbatim"),
                  F.sum(F.size(F.filter("pairs", lambda p: p["s"] != p["w"]))).alias("renamed"))
-            .join(F.broadcast(sizes) if blocks == 1 else sizes, "item")
-            .select(F.col("id").alias(id_col), F.col("item").alias(item_col),
-                    (F.col("found") / F.col("size")).alias("covered"), "first_word", "renamed", "verbatim")
-            .where((F.col("covered") >= coverage) | (F.col("verbatim") >= VERBATIM)))
+            .join(F.broadcast(sizes) if blocks == 1 else sizes, ["item", "lowered"])
+            .withColumn("covered", F.col("found") / F.col("size"))
+            .where((F.col("covered") >= coverage) | (F.col("verbatim") >= VERBATIM))
+            .groupBy(F.col("id").alias(id_col), F.col("item").alias(item_col))
+            .agg(F.max("covered").alias("covered"), F.min("first_word").alias("first_word"),
+                 F.max("renamed").alias("renamed"), F.max("verbatim").alias("verbatim")))
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -40,6 +40,12 @@ _INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd lab
               "time tt u var wbr".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _ARTICLE = {"article", "main"}
+#: Of the marks, those that also rule out an article element.
+_COMMENT = {"comment", "comments", "disqus"}
+#: First words of names that tell of a page's layout, such as `no-sidebar`, and words that tell of a picture.
+_LAYOUT, _PICTURE = {"has", "is", "no", "with", "without"}, {"figure", "image", "img", "photo", "picture"}
+#: Elements whose end tag may be missing: a list item ends with the next one or its list, a paragraph with any block.
+_OPEN_ENDED = {"li", "p"}
 
 
 class Weights:
@@ -58,10 +64,22 @@ class Weights:
 def _apart(name: str, attributes: str, in_article: bool) -> bool:
     if name in _APART or name == "header" and not in_article:
         return True
-    if name in _ARTICLE or name in ("body", "html"):
+    if name in ("main", "body", "html"):
         return False
+    marks = _COMMENT if name == "article" else _MARKS
     found = (part for match in _NAMES.finditer(attributes) for part in match.groups() if part)
-    return any(not _MARKS.isdisjoint(re.split(r"[\s_-]+", value.lower())) for value in found)
+    for label in " ".join(found).lower().split():
+        words = re.split(r"[_-]+", label)
+        if not marks.isdisjoint(words) and words[0] not in _LAYOUT and _PICTURE.isdisjoint(words):
+            return True
+    return False
+
+
+def _ends(skipped: str, kind: str, name: str, lists: int) -> bool:
+    """Whether a tag ends a skipped list item or paragraph; `lists` counts the lists open within it."""
+    if skipped == "p":
+        return name not in _INLINE and name not in _VOID
+    return not lists and (name == "li" or kind == "/" and name in ("ul", "ol", "menu"))
 
 
 def _tokens(page: str) -> list[tuple[str, str, str, int]]:
@@ -96,7 +114,15 @@ def events(page: str) -> Iterator[tuple[str, str, bool, str]]:
     for kind, name, attributes, _ in tokens:
         if kind == "/":
             closes[name] -= 1
-        if skipping:
+        if skipping in _OPEN_ENDED:
+            if not kind or not _ends(skipping, kind, name, depth):
+                if name in ("ul", "ol", "menu") and kind:
+                    depth += 1 if kind == "<" else -1
+                continue
+            closed, skipping = (kind, name) == ("/", skipping), ""
+            if closed:
+                continue
+        elif skipping:
             if kind and name == skipping:
                 depth += 1 if kind == "<" else -1
                 if not depth:
@@ -106,7 +132,9 @@ def events(page: str) -> Iterator[tuple[str, str, bool, str]]:
             yield name, element, article > 0, ""
             continue
         if kind == "<" and name not in _VOID and _apart(name, attributes, article > 0):
-            if closes[name] > 0:  # an element that is never closed hides nothing
+            if name in _OPEN_ENDED:
+                skipping, depth = name, 0
+            elif closes[name] > 0:  # an element that is never closed hides nothing
                 skipping, depth = name, 1
             continue
         yield "", name, article > 0, kind

@@ -40,3 +40,11 @@ def test_long_verbatim_part(spark):
     docs = spark.createDataFrame([(1, "before " + " ".join(item[10:50]) + " after"), (2, " ".join(item[:12]))], "doc_id long, text string")
     items = spark.createDataFrame([(10, " ".join(item))], "item_id long, text string")
     assert [(r.doc_id, r.verbatim) for r in find_leaks(docs, items).collect()] == [(1, 40)]
+
+
+def test_copies_in_other_case(spark):
+    texts = {1: QUESTION.lower(), 2: "Before. " + QUESTION.upper() + " AFTER", 3: QUESTION.title(), 4: " ".join(QUESTION.lower().split()[:9])}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r.doc_id: r for r in find_leaks(docs, spark.createDataFrame([(10, QUESTION)], "item_id long, text string")).collect()}
+    assert sorted(found) == [1, 2, 3] and {r.covered for r in found.values()} == {1.0}
+    assert found[2].first_word == 1 and found[1].verbatim == len(QUESTION.split())

@@ -21,6 +21,15 @@ def test_regions():
         assert main_text(marked, weights) == main_text(plain, weights) == ARTICLE
 
 
+def test_names_of_layout_and_open_elements():
+    for wrap in ("<div class='content has-sidebar'>{}</div>", "<div class='no-sidebar'>{}</div>",
+                 "<article><p class='share'>Share this{}</article>", "<article><ul><li class=social>Follow<ul><li>us</ul></ul>{}</article>",
+                 "<article>{}</article><article class='comment'><p>I do not agree with this article at all.</p></article>"):
+        assert main_text(AROUND.format(wrap.format("<h1>Heading</h1>" + BODY)), Weights()) == ARTICLE, wrap
+    captioned = "<article><figure class='banner-image'><figcaption>A caption of a few words</figcaption></figure>" + BODY + "</article>"
+    assert main_text(AROUND.format(captioned), Weights()).startswith("A caption of a few words First")
+
+
 def test_odd_pages(spark):
     pages = {1: None, 2: "", 3: "<", 4: "plain words only", 5: "<nav>menu</nav>", 6: "<p>open <b>tags <i>everywhere",
              7: "<p>a &lt;b&gt; &#233; &unknown; &amp;amp;</p>", 8: "<article><p>" + "word " * 50000, 9: "<nav>never closed <p>some text here",
