@@ -6,7 +6,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from appmotif.llm.lines import document_lines, drop_repeated_lines
+from appmotif.llm import lines
+from appmotif.llm.lines import document_lines, drop_repeated_lines, repeated_lines
 from appmotif.llm.quality import best_threshold, document_quality, keep_good, measure_quality
 from brute import words
 
@@ -101,3 +102,14 @@ def test_long_runs_of_few_lines(spark):
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     got = {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()}
     assert got == texts | {2: "c\nd", 4: "f"} == without_later_runs(texts, 3)
+
+
+def test_long_runs_take_few_rounds(spark, monkeypatch):
+    ranked, rounds = lines._ranked, []
+    monkeypatch.setattr(lines, "_ranked", lambda *given: rounds.append(given) or ranked(*given))
+    run = [f"line {i}" for i in range(1000)]
+    texts = {1: run, 2: ["x", *run, "y", *run[:5]], 3: run[900:] + run[:2] + ["z"] + run[1:4]}
+    docs = spark.createDataFrame([(k, "\n".join(v)) for k, v in texts.items()], "doc_id long, text string")
+    got = sorted(tuple(r) for r in repeated_lines(docs.unionAll(docs)).collect())
+    assert got == [(2, 1, 1000), (2, 1002, 5), (3, 0, 100), (3, 103, 3)]
+    assert len(rounds) <= 12
