@@ -9,9 +9,9 @@ driver and the name of the rule that decided it:
    keyword as a plain substring; the hit with the smallest priority
    overrides the label and the method, even if the label is unchanged.
 
-The whole classification is one broadcast hash join against the genre
-table plus one projection: the keyword rules are compiled into a CASE
-expression, so no Python runs per row and nothing is shuffled.
+The whole classification is one join against the genre table (a broadcast
+hash join unless that table is large) plus one projection: the keyword rules are compiled into a CASE
+expression, so no Python runs per row.
 """
 
 from __future__ import annotations
@@ -76,7 +76,7 @@ def _genre_table(taxonomy: tx.Taxonomy) -> DataFrame:
     g = taxonomy.genres.select(F.col("genre").alias("_genre"),
                                F.col("psychographic_class").alias("_genre_class"),
                                F.col("motivational_driver").alias("_genre_driver"))
-    return taxonomy.small(g, "genre_taxonomy", key="_genre")
+    return taxonomy.lookup(g, "genre_taxonomy", key="_genre")
 
 
 def genre_lookup(df: DataFrame, taxonomy: tx.Taxonomy, genre_col: str = "genre") -> DataFrame:
@@ -121,7 +121,7 @@ def driver_attributes(df: DataFrame, taxonomy: tx.Taxonomy) -> DataFrame:
     p = taxonomy.driver_profiles.select(
         F.col("motivational_driver").alias("_driver"),
         *[F.col(c).alias(f"_{c}") for c in ATTRIBUTE_COLUMNS])
-    p = taxonomy.small(p, "driver_profiles", key="_driver")
+    p = taxonomy.lookup(p, "driver_profiles", key="_driver")
     joined = df.join(p, F.col("motivational_driver") == F.col("_driver"), "left")
     for c in ATTRIBUTE_COLUMNS:
         joined = joined.withColumn(c, F.coalesce(F.col(f"_{c}"), F.lit(tx.MISSING_ATTRIBUTE)))

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from appmotif import schemas
 from appmotif import taxonomy as tx
-from appmotif.operators import neighbors as N
 from appmotif.operators.classify import ATTRIBUTE_COLUMNS
+from appmotif.operators.nearby import nearest_points
 from appmotif.operators.rank import top_per_driver
 
 ALL = "ALL"
@@ -89,10 +89,8 @@ def app_details(points: DataFrame, ids: DataFrame) -> DataFrame:
 
 def nearest_on_map(points: DataFrame, k: int = 10) -> DataFrame:
     """Each point's k closest other points on the map (exact)."""
-    xy = points.select("OriginalID", F.array("embedding_x", "embedding_y").alias("_xy"))
-    nn = N.exact_knn(xy, "OriginalID", "_xy", k)
-    return nn.select(F.col("_id").alias("OriginalID"), F.col("_rank").cast("int").alias("rank"),
-                     F.col("_nid").alias("neighbor_id"), F.col("_score").alias("distance"))
+    xy = points.select(F.col("OriginalID").alias("id"), F.col("embedding_x").alias("x"), F.col("embedding_y").alias("y"))
+    return nearest_points(xy, k).withColumnRenamed("id", "OriginalID")
 
 
 def cluster_profile(points: DataFrame) -> DataFrame:

@@ -64,9 +64,11 @@ def taxonomy_report(taxonomy: tx.Taxonomy) -> DataFrame:
 
 def require_valid_taxonomy(taxonomy: tx.Taxonomy) -> None:
     """Raise InvalidTaxonomyError when any taxonomy table is not ok."""
-    failed = [r["table_name"] for r in taxonomy_report(taxonomy).where(~F.col("ok")).collect()]
+    report = taxonomy_report(taxonomy).collect()
+    failed = [r["table_name"] for r in report if not r["ok"]]
     if failed:
         raise tx.InvalidTaxonomyError("taxonomy tables failed validation: " + ", ".join(failed))
+    taxonomy.sizes.update({r["table_name"]: r["n_rows"] for r in report})
 
 
 def label_consistency(df: DataFrame, key: str = "OriginalID") -> DataFrame:

@@ -156,7 +156,7 @@ FROM catalog"""
 
 def publish_catalog(inp: Inputs, root: str) -> str:
     """Validate the taxonomy, then publish the classified catalog under ``root``."""
-    return published.publish(inp.catalog, root, key="OriginalID")
+    return published.publish(inp.catalog, root, key="OriginalID", check_first=True)
 
 
 def classify_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -192,7 +192,7 @@ HAVING count(*) > 1 AND count(DISTINCT motivational_driver) > 1"""
 def unmatched_genres(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Catalog genres unknown to the genre table, with their app counts."""
     inp = Inputs(spark, tables_dir)
-    known = inp.taxonomy.small(inp.taxonomy.genres.select("genre").distinct(), "genre_taxonomy")
+    known = inp.taxonomy.lookup(inp.taxonomy.genres.select("genre").distinct(), "genre_taxonomy")
     unknown = inp.unique_apps.join(known, "genre", "left_anti")
     return (unknown.groupBy("genre").agg(F.count(F.lit(1)).alias("n_apps"))
             .withColumn("gated", cl.keyword_gate(F.col("genre"), inp.taxonomy)))

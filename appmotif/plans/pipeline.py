@@ -152,5 +152,6 @@ def upsert_catalog(spark: SparkSession, table_root: str, batch: DataFrame,
     readers switch to it in one step.
     """
     existing = published.read_published(spark, table_root, schemas.CLASSIFIED)
-    published.publish(upsert.merge(existing, batch, taxonomy), table_root, key="OriginalID")
+    published.publish(upsert.merge(existing, batch, taxonomy), table_root, key="OriginalID",
+                      check_first=True)
     return published.read_published(spark, table_root, schemas.CLASSIFIED)

@@ -81,25 +81,32 @@ def duplicate_key_count(df: DataFrame, key: str) -> int:
     return df.groupBy(key).count().where("count > 1").limit(1).count()
 
 
+def _require_unique(df: DataFrame, root: str, key: str) -> None:
+    if duplicate_key_count(df.select(key), key):
+        raise DuplicateKeyError(
+            f"refusing to publish {root}: {key} occurs on more than one row")
+
+
 def publish(df: DataFrame, root: str, key: str | None = None,
-            partition_by: list[str] | None = None) -> str:
+            partition_by: list[str] | None = None, check_first: bool = False) -> str:
     """Write ``df`` as a new snapshot of ``root`` and commit it.
 
-    With ``key``, the written snapshot is checked first and the commit is
-    refused (DuplicateKeyError) when a key occurs twice, so readers keep
-    seeing the previous table.  Returns the snapshot id.
+    With ``key``, the commit is refused (DuplicateKeyError) when a key occurs
+    twice, so readers keep seeing the previous table.  The written snapshot
+    is checked, or with ``check_first`` the frame itself, so that a refused
+    table leaves no files; that computes the key column twice and suits frames
+    that are cheap to repeat.  Returns the snapshot id.
     """
     spark = df.sparkSession
+    if key is not None and check_first:
+        _require_unique(df, root, key)
     snapshot = new_snapshot_id()
     path = f"{root}/snapshot={snapshot}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    if key is not None:
-        written = spark.read.parquet(path).select(key)
-        if duplicate_key_count(written, key):
-            raise DuplicateKeyError(
-                f"refusing to publish {root}: {key} occurs on more than one row")
+    if key is not None and not check_first:
+        _require_unique(spark.read.parquet(path), root, key)
     _commit(spark, root, snapshot)
     return snapshot

@@ -1,9 +1,9 @@
 """The rule taxonomy: genre table, keyword rules and driver profiles.
 
-The taxonomy is configuration, held as three small DataFrames.  Its sizes
-are checked before anything is broadcast or compiled into an expression,
-so a taxonomy that has grown beyond a configuration table fails loudly
-instead of being shipped to every task.
+The taxonomy is configuration, held as three DataFrames.  Their sizes are
+counted before anything is broadcast or compiled into an expression.  The
+genre table and the driver profiles may have any size: large ones are
+joined the way Spark sees fit.  Too many keyword rules fail loudly.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ GENRE_METHOD = "deterministic_genre"
 # Shown for a driver attribute when the driver has no profile.
 MISSING_ATTRIBUTE = "-"
 
-# Largest table accepted as configuration (broadcast or compiled).
+# Largest table that is broadcast or compiled into an expression.
 MAX_CONFIG_ROWS = 10_000
 
 
@@ -62,6 +62,8 @@ class Taxonomy:
     driver_profiles: DataFrame
     gate_genres: tuple[str, ...] = KEYWORD_GATE_GENRES
     _rules: list[KeywordRule] | None = field(default=None, repr=False)
+    # Rows of the tables whose keys are known to be unique.
+    sizes: dict[str, int] = field(default_factory=dict, repr=False)
 
     @classmethod
     def from_tables(cls, spark: SparkSession, tables_dir: str) -> "Taxonomy":
@@ -89,18 +91,22 @@ class Taxonomy:
             self._rules = rules
         return self._rules
 
-    def small(self, df: DataFrame, name: str, key: str | None = None) -> DataFrame:
-        """``df`` marked for broadcast after checking it is configuration-sized.
+    def lookup(self, df: DataFrame, name: str, key: str | None = None) -> DataFrame:
+        """``df`` for a lookup join, marked for broadcast if it is configuration-sized.
 
-        With ``key``, the table must also hold each key once, so a lookup
-        join can never multiply catalog rows.
+        With ``key``, the table must also hold each key once, so the join can
+        never multiply catalog rows.  Tables that were validated are not read
+        again for this.
         """
-        stats = df.limit(MAX_CONFIG_ROWS + 1).agg(
-            F.count(F.lit(1)).alias("n"),
-            (F.count_distinct(key) + F.max(F.col(key).isNull().cast("int"))).alias("k")
-            if key else F.lit(None).alias("k")).first()
-        if stats["n"] > MAX_CONFIG_ROWS:
-            raise TaxonomyTooLargeError(f"{name} has more than {MAX_CONFIG_ROWS} rows")
-        if key and stats["n"] and stats["k"] != stats["n"]:
-            raise InvalidTaxonomyError(f"{name} holds a {key} value more than once")
-        return F.broadcast(df)
+        n = self.sizes.get(name)
+        if n is None:
+            stats = df.agg(
+                F.count(F.lit(1)).alias("n"),
+                (F.count_distinct(key) + F.max(F.col(key).isNull().cast("int"))).alias("k")
+                if key else F.lit(None).alias("k")).first()
+            n = stats["n"]
+            if key:
+                if n and stats["k"] != n:
+                    raise InvalidTaxonomyError(f"{name} holds a {key} value more than once")
+                self.sizes[name] = n
+        return F.broadcast(df) if n <= MAX_CONFIG_ROWS else df

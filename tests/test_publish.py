@@ -1,3 +1,5 @@
+import os
+
 import pytest
 
 from appmotif import schemas
@@ -29,6 +31,15 @@ def test_publish_replaces_and_refuses_duplicates(spark, scratch):
     assert published.read_published(spark, root, schemas.MAPPED).count() == 3
 
 
+def test_keys_checked_first_leave_no_files(spark, scratch):
+    df = _mapped_rows(spark)
+    with pytest.raises(published.DuplicateKeyError):
+        published.publish(df.unionByName(df.limit(1)), f"{scratch}/new", key="OriginalID", check_first=True)
+    assert not os.path.exists(f"{scratch}/new")
+    published.publish(df, f"{scratch}/new", key="OriginalID", check_first=True)
+    assert published.read_published(spark, f"{scratch}/new").count() == df.count()
+
+
 def test_csv_bundle_round_trips_text(spark, scratch):
     df = _mapped_rows(spark)
     paths = exports.export_csv_bundle(df, f"{scratch}/csv")

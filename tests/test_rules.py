@@ -1,9 +1,12 @@
+import pytest
 from pyspark.sql import functions as F
 
 from appmotif import schemas
+from appmotif import taxonomy as tx
 from appmotif.functions.installs import installs_lenient, installs_strict
 from appmotif.operators import classify as cl
 from appmotif.operators.dedup import dedup_first, duplicate_keys
+from appmotif.operators.quality import require_valid_taxonomy
 
 import reference as ref
 
@@ -123,3 +126,17 @@ def test_jobs_stop_on_an_invalid_taxonomy(spark, small_dir, scratch):
     with pytest.raises(InvalidTaxonomyError):
         stats.driver_distribution(spark, scratch)
     assert not all(r.ok for r in catalog.taxonomy_validate(spark, scratch).collect())
+
+
+def test_taxonomy_of_any_size(spark, taxonomy):
+    """20,000 made-up genres are looked up like the few of the real table."""
+    genres = spark.range(20000).selectExpr("concat('g', id) AS genre", "'HEDONIC' AS psychographic_class",
+                                           "'Escape' AS motivational_driver")
+    apps = spark.createDataFrame([("a", "t", "g19999"), ("b", "t", "none")], "OriginalID string, title string, genre string")
+    large = tx.Taxonomy(genres, taxonomy.keyword_rules, taxonomy.driver_profiles)
+    require_valid_taxonomy(large)
+    got = {r.OriginalID: r.motivational_driver for r in cl.classify(apps, large).collect()}
+    assert got == {"a": "Escape", "b": "Achievement"}
+    twice = tx.Taxonomy(genres.unionAll(genres.limit(1)), taxonomy.keyword_rules, taxonomy.driver_profiles)
+    with pytest.raises(tx.InvalidTaxonomyError):
+        cl.classify(apps, twice)
