@@ -173,6 +173,12 @@ def test_equal_points_give_at_most_k_candidates(spark):
         assert N.knn_candidates(points, 5, metric, block_rows=1000).count() == 200 * 5
 
 
+def test_pairs_of_blocks_are_compared_without_shuffling_vectors(spark):
+    points = spark.createDataFrame([(f"p{i:03d}", [float(i), 1.0]) for i in range(90)], "_id string, _v array<double>")
+    plan = N.knn_candidates(points, 5, "cosine", block_rows=10)._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "Exchange" not in plan
+
+
 @pytest.mark.parametrize("n", [3000, 9000])
 def test_approximate_search_on_unclustered_points(spark, n, monkeypatch):
     rounds, count = [], N._closest
