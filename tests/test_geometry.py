@@ -229,6 +229,13 @@ def test_layout_in_groups_is_repeatable_and_close_to_one_group(spark):
     assert np.allclose([r[1:] for r in first], [r[1:] for r in again], rtol=1e-6, atol=1e-9)
 
 
+def test_size_estimates_grow_slowly_with_the_epochs(spark):
+    start, edges = _blobs(spark, 20)
+    after = lambda n: tsne.layout(start, edges, max_iter=n, sync_every=1, group_points=30)._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    # Squared in every epoch, the estimate would soon have millions of digits and fill the driver's memory.
+    assert after(6) < after(1) ** 3
+
+
 def test_divergence_matches_all_pairs(spark):
     start, edges = _blobs(spark, 20)
     rng = np.random.default_rng(6)
