@@ -236,6 +236,16 @@ def test_size_estimates_grow_slowly_with_the_epochs(spark):
     assert after(6) < after(1) ** 3
 
 
+def test_catalog_sized_map_exchanges_positions_a_few_times(spark, monkeypatch):
+    exchanges, count = [], tsne.charges
+    monkeypatch.setattr(tsne, "charges", lambda *args: exchanges.append(1) or count(*args))
+    n = embed.TOP_INSTALLED_N
+    start = spark.range(n).select(F.format_string("p%05d", "id").alias("OriginalID"), (F.rand(1) * 1e-4).alias("x0"), (F.rand(2) * 1e-4).alias("y0"))
+    ring = spark.range(n).select(F.format_string("p%05d", "id").alias("a"), F.format_string("p%05d", (F.col("id") + 1) % n).alias("b"))
+    edges = ring.union(ring.select("b", "a")).toDF("OriginalID", "neighbor_id").withColumn("p", F.lit(0.5 / n))
+    assert tsne.layout(start, edges, max_iter=40).where("NOT isnan(embedding_x)").count() == n and len(exchanges) == 1
+
+
 def test_divergence_matches_all_pairs(spark):
     start, edges = _blobs(spark, 20)
     rng = np.random.default_rng(6)
