@@ -32,7 +32,7 @@ TRUSTED = 20_000
 #: One in so many documents marked as good is held out of the trusted ones.
 HELD_OUT = 5
 
-_SPACE = " \t\n\u000b\f\r"
+_SPACE = r"\x20\x09-\x0D"
 _SYMBOLS = "#*$%&|<>"
 
 
@@ -43,7 +43,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def words_of(text: Column) -> Column:
     """The words `[^\\x20\\x09-\\x0D]+` of a text; none if it is null."""
-    return F.filter(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != "")
+    return F.filter(F.split(F.coalesce(text, F.lit("")), f"[{_SPACE}]+"), lambda w: w != "")
 
 
 def _positions(size: Column, width: int) -> Column:
@@ -162,8 +162,9 @@ def measure_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id",
     buckets = bucket_count(docs, trusted, id_col, text_col)
     weights = bucket_weights(docs, trusted, id_col, text_col, buckets).checkpoint()
     text = F.coalesce(F.col(text_col), F.lit(""))
-    without = lambda characters: F.length(F.translate(text, characters, ""))
-    lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.translate(line, _SPACE, "")) > 0)
+    # Patterns pass over whole runs of characters; translate looks up every single one.
+    without = lambda characters: F.length(F.regexp_replace(text, characters, ""))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_SPACE}]"))
     measures = let(F.struct(words_of(text).alias("words"), F.col("_weights").alias("weights")), lambda x: F.struct(
         F.size(x["words"]).alias("n_words"), _repeated_words(x["words"]).alias("repeated"),
         _mean_ratio(x["words"], x["weights"], buckets).alias("score")))
@@ -178,8 +179,8 @@ def measure_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id",
         threshold = best_threshold([tuple(r) for r in counts if r.score is not None])
     good = lambda m: verdict(m) if threshold is None else verdict(m) & (m["score"] >= threshold)
     return docs.withColumn("_weights", weights.scalar()).withColumn("quality", let(measures, lambda m: F.struct(
-        m["n_words"].cast("long").alias("n_words"), without(_SPACE).cast("long").alias("word_chars"),
-        (F.length(text) - without(_SYMBOLS)).cast("long").alias("n_symbols"),
+        m["n_words"].cast("long").alias("n_words"), without(f"[{_SPACE}]+").cast("long").alias("word_chars"),
+        without(f"[^{_SYMBOLS}]+").cast("long").alias("n_symbols"),
         let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
         m["repeated"].cast("long").alias("n_repeat_words"), (~verdict(m)).alias("base_failed"),
         m["score"].alias("score"), good(m).alias("kept")))).drop("_weights")
